@@ -87,12 +87,15 @@ def explode_levels(books: DataFrame, keys: Sequence[str]) -> DataFrame:
     aggregations and windows that follow need no exchange.
     """
     clustered = "ask_cluster" in books.columns
+    has_text = "volume_text" in books.schema["asks_t"].dataType.elementType.fieldNames()
 
     def tag(side: str) -> Column:
         def level(x, i):
             fields = [F.lit(side).alias("side"), i.cast("bigint").alias("pos"),
                       x["price"].alias("price"), x["volume"].alias("volume"),
-                      x["cnt"].alias("cnt"), x["volume_text"].alias("volume_text")]
+                      x["cnt"].alias("cnt")]
+            if has_text:
+                fields.append(x["volume_text"].alias("volume_text"))
             if clustered:
                 fields.append(F.get(F.col(f"{side}_cluster"), i).alias("cluster"))
             return F.struct(*fields)

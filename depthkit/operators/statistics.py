@@ -50,9 +50,11 @@ def check_fraction(fraction: float) -> decimal.Decimal:
 
 
 def _weight(levels: DataFrame) -> Column:
+    """Exact band weight: the wire text when present, else the shortest text of the double."""
+    from_double = F.col("volume").cast("string").try_cast(EXACT_WEIGHT)
     if "volume_text" in levels.columns:
-        return F.coalesce(json_decimal(F.col("volume_text")), F.col("volume").cast(EXACT_WEIGHT))
-    return F.col("volume").cast(EXACT_WEIGHT)
+        return F.coalesce(json_decimal(F.col("volume_text")), from_double)
+    return from_double
 
 
 def _median(sorted_values: Column) -> Column:
@@ -67,7 +69,8 @@ def _band_key(c: Column) -> Column:
 
 
 def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DEFAULT_FRACTION,
-                    bands: bool = True, max_clusters: int = 0) -> DataFrame:
+                    bands: bool = True, max_clusters: int = 0, fraction_col: str | None = None,
+                    count_band: bool = True) -> DataFrame:
     """One row per (keys, side) with the per-side depth statistics.
 
     Columns: keys, side, n_levels, tot_vol, wavg_vol, wavg_cnt, med_vol, med_cnt,
@@ -76,7 +79,7 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
     rng_cnt (struct min/max count values); with `max_clusters` > 0: `levels`,
     the side's (pos, price, volume, cnt) in position order, for clustering.
     """
-    f = check_fraction(fraction)
+    f = check_fraction(fraction) if fraction_col is None else None
     g = [*keys, "side"]
     stat = F.lit(True)
     df = levels
@@ -91,7 +94,7 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
             F.count(F.lit(1)).over(by_cnt.rangeBetween(_CUR, _CUR)).alias("_nh"),
             F.count(F.lit(1)).over(by_cnt.rangeBetween(_UNB, _UNF)).alias("_th"),
             (F.row_number().over(by_cnt) == F.rank().over(by_cnt)).alias("_first_cnt"))
-        fl = F.lit(f)
+        fl = F.lit(f) if fraction_col is None else F.col(fraction_col)
 
         def row(kind: int, key: Column, tag: int, x: Column, px: Column) -> Column:
             return F.struct(F.lit(kind).alias("kind"), _band_key(key).alias("key"),
@@ -102,8 +105,9 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
                            row(0, F.col("_c") - fl * F.col("_t"), 1, F.col("pos"), F.col("price")))
         cnt_rows = F.array(row(1, F.col("_ch") - F.col("_nh"), 0, F.col("cnt"), no_px),
                            row(1, F.col("_ch") - fl * F.col("_th"), 1, F.col("cnt"), no_px))
-        df = df.select("*", F.inline(F.when(F.col("_first_cnt"), F.concat(vol_rows, cnt_rows))
-                                     .otherwise(vol_rows)))
+        emitted = (F.when(F.col("_first_cnt"), F.concat(vol_rows, cnt_rows)).otherwise(vol_rows)
+                   if count_band else vol_rows)
+        df = df.select("*", F.inline(emitted))
         left = F.max(F.when(F.col("tag") == 0, F.struct(F.col("x").alias("x"),
                                                         F.col("px").alias("px"))))
         df = df.withColumn("_left", left.over(
@@ -134,10 +138,11 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
                 (F.col("x") - F.col("_left.x")).alias("w"), F.col("_left.x").alias("l"),
                 F.col("x").alias("r"), F.col("_left.px").alias("pl"), F.col("px").alias("pr"))
             )).alias("_bv"),
-            F.min(F.when((F.col("kind") == 1) & end & has_left, F.struct(
-                (F.col("x") - F.col("_left.x")).alias("w"), F.col("_left.x").alias("l"),
-                F.col("x").alias("r")))).alias("_bc"),
         ]
+        if count_band:
+            aggs.append(F.min(F.when((F.col("kind") == 1) & end & has_left, F.struct(
+                (F.col("x") - F.col("_left.x")).alias("w"), F.col("_left.x").alias("l"),
+                F.col("x").alias("r")))).alias("_bc"))
     if max_clusters:
         aggs.append(F.array_sort(F.collect_list(s(F.struct(
             "pos", "price", "volume", F.col("cnt").cast("double").alias("cnt"))))).alias("_lv"))
@@ -160,9 +165,10 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
         is_ask = F.col("side") == "ask"
         cols += [band_l.alias("band_l"), band_r.alias("band_r"),
                  F.struct(F.when(is_ask, p_l).otherwise(p_r).alias("min"),
-                          F.when(is_ask, p_r).otherwise(p_l).alias("max")).alias("rng_vol"),
-                 F.struct(F.col("_bc.l").alias("min"), F.col("_bc.r").alias("max"))
-                 .alias("rng_cnt")]
+                          F.when(is_ask, p_r).otherwise(p_l).alias("max")).alias("rng_vol")]
+        if count_band:
+            cols.append(F.struct(F.col("_bc.l").alias("min"), F.col("_bc.r").alias("max"))
+                        .alias("rng_cnt"))
     if max_clusters:
         cols.append(F.col("_lv").alias("levels"))
     return out.select(*cols)
