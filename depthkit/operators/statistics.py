@@ -74,7 +74,7 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
     """One row per (keys, side) with the per-side depth statistics.
 
     Columns: keys, side, n_levels, tot_vol, wavg_vol, wavg_cnt, med_vol, med_cnt,
-    tot_cnt, vol_log_vol (sum of v*ln v, for entropy); with `bands`: band_l,
+    tot_cnt, vols (the side's volumes, ascending, for entropy); with `bands`: band_l,
     band_r (positions), rng_vol (struct min/max prices, bids swapped) and
     rng_cnt (struct min/max count values); with `max_clusters` > 0: `levels`,
     the side's (pos, price, volume, cnt) in position order, for clustering.
@@ -123,8 +123,6 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
         F.sum(s(F.col("price") * F.col("volume"))).alias("_pv"),
         F.sum(s(F.col("cnt"))).alias("tot_cnt"),
         F.sum(s(F.col("price") * F.col("cnt"))).alias("_pc"),
-        F.sum(s(F.when(F.col("volume") > 0, F.col("volume") * F.log(F.col("volume")))
-                .otherwise(F.lit(0.0)))).alias("vol_log_vol"),
         F.array_sort(F.collect_list(s(F.col("volume")))).alias("_vols"),
         F.array_sort(F.collect_list(s(F.col("cnt")))).alias("_cnts"),
     ]
@@ -155,7 +153,7 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
              .otherwise(F.lit(0.0)).alias("wavg_cnt"),
             _median(F.col("_vols")).alias("med_vol"),
             _median(F.col("_cnts")).alias("med_cnt"),
-            "tot_cnt", "vol_log_vol"]
+            "tot_cnt", F.col("_vols").alias("vols")]
     if bands:
         zero = F.col("_t") == 0
         band_l = F.when(zero, F.col("_best.pos")).otherwise(F.col("_bv.l"))
@@ -174,13 +172,12 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
     return out.select(*cols)
 
 
-def entropy_bits(tot_vol: Column, vol_log_vol: Column) -> Column:
-    """Shannon entropy in bits of volume shares from T = sum v and S = sum v ln v.
-
-    H = -sum (v/T) log2(v/T) = (ln T - S/T) / ln 2; 0.0 when T is 0.
-    """
-    h = (F.log(tot_vol) - vol_log_vol / tot_vol) / F.lit(0.6931471805599453)
-    return F.when(tot_vol > 0, F.greatest(h, F.lit(0.0))).otherwise(F.lit(0.0))
+def entropy_bits(volumes: Column, total: Column) -> Column:
+    """Shannon entropy in bits of the volume shares p = v / total: -sum p log2 p over
+    p > 0; 0.0 when the total is 0."""
+    s = F.aggregate(volumes, F.lit(0.0), lambda acc, v: acc + F.when(
+        v > 0, (v / total) * F.log2(v / total)).otherwise(F.lit(0.0)))
+    return F.when(total > 0, F.lit(0.0) - s).otherwise(F.lit(0.0))
 
 
 STAT_SOURCES = {"med_vol": "med_vol", "med_cnt": "med_cnt", "wavg_vol": "wavg_vol",
@@ -204,12 +201,12 @@ def book_summary(sides: DataFrame, keys: Sequence[str], max_clusters: int = 0) -
         for side in ("ask", "bid"):
             aggs.append(F.first(F.when(F.col("side") == side, F.col(name)), ignorenulls=True)
                         .alias(f"{name}_{side}"))
-    aggs += [F.sum("tot_vol").alias("_T"), F.sum("vol_log_vol").alias("_S"),
+    aggs += [F.sum("tot_vol").alias("_T"), F.flatten(F.collect_list("vols")).alias("_V"),
              F.count_if(F.col("side") == "ask").alias("_na"),
              F.count_if(F.col("side") == "bid").alias("_nb")]
     out = (sides.groupBy(*keys).agg(*aggs)
            .where((F.col("_na") > 0) & (F.col("_nb") > 0))
-           .withColumn("entropy", entropy_bits(F.col("_T"), F.col("_S"))))
+           .withColumn("entropy", entropy_bits(F.col("_V"), F.col("_T"))))
     order = ["med_vol_ask", "med_vol_bid", "med_cnt_ask", "med_cnt_bid", "wavg_vol_ask",
              "wavg_vol_bid", "wavg_cnt_ask", "wavg_cnt_bid", "entropy", "tot_vol_ask",
              "tot_vol_bid", "rng_vol_ask", "rng_vol_bid", "rng_cnt_ask", "rng_cnt_bid"]

@@ -79,7 +79,8 @@ def total_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entropy in bits of volume shares over both sides of each valid deep book."""
     return (_side_stats(spark, data_dir).groupBy(*CYCLE_KEY)
-            .agg(statistics.entropy_bits(F.sum("tot_vol"), F.sum("vol_log_vol")).alias("entropy")))
+            .agg(F.flatten(F.collect_list("vols")).alias("_v"), F.sum("tot_vol").alias("_t"))
+            .select(*CYCLE_KEY, statistics.entropy_bits(F.col("_v"), F.col("_t")).alias("entropy")))
 
 
 def order_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
