@@ -34,3 +34,23 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, registered with the SparkContext; fails when unset."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        value = spark.conf.get("spark.checkpoint.dir", None)
+        if not value:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(value)
+    return sc.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Like `require_checkpoint_dir`, but a local-mode session without the setting gets
+    a fresh temporary folder of its own (as in tests). Cluster sessions must name one."""
+    if checkpoint_root(spark) is None and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return require_checkpoint_dir(spark)
