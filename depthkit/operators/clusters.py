@@ -51,11 +51,43 @@ def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     return np.array(centers)
 
 
+def _sq_dist(x: np.ndarray, x2: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances (n x k) via |x|^2 - 2 x.c + |c|^2, clipped at zero."""
+    d = x2[:, None] - 2.0 * (x @ centers.T) + (centers ** 2).sum(1)[None, :]
+    return np.maximum(d, 0.0)
+
+
+def _means(x: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+    counts = np.bincount(labels, minlength=k).astype(np.float64)
+    return np.column_stack([np.bincount(labels, weights=x[:, j], minlength=k) / counts
+                            for j in range(x.shape[1])])
+
+
+def _refine_exact(x: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd steps with exact distances until every point is at least as close to its
+    own mean as to any other (a point tied with its own mean keeps its label)."""
+    rows = np.arange(len(x))
+    for _ in range(_MAX_ITER):
+        centers = _means(x, labels, k)
+        d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
+        own = d[rows, labels]
+        best = d.argmin(1)
+        move = own > d[rows, best]
+        if not move.any():
+            return labels, centers
+        new = np.where(move, best, labels)
+        if len(np.unique(new)) < k:
+            return labels, centers
+        labels = new
+    return labels, _means(x, labels, k)
+
+
 def _lloyd(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:
     k = len(centers)
+    x2 = (x ** 2).sum(1)
     labels = None
     for _ in range(_MAX_ITER):
-        d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
+        d = _sq_dist(x, x2, centers)
         new = d.argmin(1)
         counts = np.bincount(new, minlength=k)
         while (counts == 0).any():
@@ -68,10 +100,11 @@ def _lloyd(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:
             counts[new[i]] -= 1
             new[i] = empty
             counts[empty] = 1
-        centers = np.array([x[new == j].mean(0) for j in range(k)])
+        centers = _means(x, new, k)
         if labels is not None and np.array_equal(new, labels):
             break
         labels = new
+    labels, centers = _refine_exact(x, labels, k)
     inertia = float(((x - centers[labels]) ** 2).sum())
     return labels, inertia
 
@@ -85,6 +118,7 @@ def kmeans_labels(x: np.ndarray, max_clusters: int = MAX_CLUSTERS, n_init: int =
     k = min(max_clusters, n, len(np.unique(x, axis=0)))
     if k <= 1:
         return np.zeros(n, dtype=np.int64)
+    x = x - x.mean(0)
     rng = np.random.default_rng(seed)
     best, best_inertia = None, np.inf
     for _ in range(n_init):

@@ -110,8 +110,11 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
         df = df.select("*", F.inline(emitted))
         left = F.max(F.when(F.col("tag") == 0, F.struct(F.col("x").alias("x"),
                                                         F.col("px").alias("px"))))
-        df = df.withColumn("_left", left.over(
-            Window.partitionBy(*g, "kind").orderBy("key", "tag").rowsBetween(_UNB, _CUR)))
+        # Doubles order like the exact keys (the conversion is monotone), so the sort
+        # runs on a fast double prefix and compares the exact key only on ties.
+        df = df.withColumn("_fast", F.col("key").cast("double")).withColumn("_left", left.over(
+            Window.partitionBy(*g, "kind").orderBy("_fast", "key", "tag")
+            .rowsBetween(_UNB, _CUR)))
         stat = (F.col("kind") == 0) & (F.col("tag") == 0)
 
     def s(c: Column) -> Column:
