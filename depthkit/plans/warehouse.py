@@ -114,16 +114,27 @@ def merge_new(spark: SparkSession, source: DataFrame, table: str,
 def rebuild_dates(spark: SparkSession, rows: DataFrame, table: str, first: str, last: str) -> None:
     """Replace the `date` partitions of `table` in [first, last] with `rows` of those dates.
 
-    Other partitions are untouched. Rerunning gives the same table.
+    Other partitions are untouched. Rerunning gives the same table. The new rows
+    replace their dates with a dynamic partition overwrite first; only then are
+    dates of the range that no longer have rows dropped, so a run that stops
+    half-way never leaves a date of the range empty that should hold rows.
     """
     in_range = F.col("date").between(F.lit(first), F.lit(last))
+    target = spark.table(table).schema
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        (rows.where(in_range).select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+         .write.insertInto(table, overwrite=True))
+    finally:
+        spark.conf.set(mode_key, previous)
+    # One row per date of the range: the list is bounded by the range, not the data.
+    kept = {r[0] for r in rows.where(in_range).select("date").distinct().collect()}
     for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
         value = spec.split("=", 1)[1]
-        if first <= value <= last:
+        if first <= value <= last and value not in kept:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date = '{value}')")
-    target = spark.table(table).schema
-    rows.where(in_range).select(*[F.col(f.name).cast(f.dataType) for f in target.fields]
-                                ).write.insertInto(table)
 
 
 def write_or_spool(df: DataFrame, write: Callable[[DataFrame], None], spool_dir: str,
