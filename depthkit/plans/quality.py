@@ -56,6 +56,42 @@ def _reject(stage: str, feed: Column, side: Column, reason: Column, payload: Col
             side.alias("side"), reason.alias("reason"), payload.alias("payload")]
 
 
+def _entry(stage: str, feed: Column, side: Column, reason: Column, payload: Column) -> Column:
+    return F.struct(F.lit(stage).alias("stage"), feed.cast("string").alias("feed"),
+                    side.cast("string").alias("side"), reason.cast("string").alias("reason"),
+                    payload.cast("string").alias("payload"))
+
+
+def _cycle_rejects(cyc: DataFrame) -> DataFrame:
+    """Align, snapshot and depth rejects of classified cycles, in one pass over them,
+    so each cycle's bodies are decoded once."""
+    none = _null_str()
+    has_winner = F.lit(False)
+    for f in FEEDS:
+        has_winner = has_winner | F.col(f).isNotNull()
+    missing = F.filter(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in FEEDS]),
+                       lambda x: x.isNotNull())
+    align = F.when(has_winner, F.transform(missing, lambda f: _entry(
+        "align", f, none, F.lit("no winning response"), none)))
+    snap = F.when(F.col("complete"), F.filter(F.array(*[
+        F.when(~F.col(f"{f}_ok"), _entry("snapshot", F.lit(f), none, F.col(f"{f}_reason"),
+                                          F.col(f"{f}.body")))
+        for f in SNAPSHOT_FEEDS]), lambda x: x.isNotNull()))
+    body = F.col("books_full.body")
+    sides = F.filter(F.array(*[_entry("depth", F.lit("books_full"), F.lit(s), books.side_reason(s),
+                                      body) for s in books.SIDES]),
+                     lambda x: x["reason"].isNotNull())
+    no_book = F.array(_entry("depth", F.lit("books_full"), none,
+                             F.lit("books_full has no data[0]"), body))
+    depth = F.when(F.col("snapshot") & ~F.col("lenient"),
+                   F.when(F.col("book").isNull(), no_book).otherwise(sides))
+    empty = F.array().cast(
+        "array<struct<stage:string,feed:string,side:string,reason:string,payload:string>>")
+    entries = F.concat(F.coalesce(align, empty), F.coalesce(snap, empty),
+                       F.coalesce(depth, empty))
+    return cyc.select(*CYCLE_KEY, F.inline(entries))
+
+
 def rejects(resp: DataFrame) -> DataFrame:
     """Every rejected input with its cycle, stage, feed, side, reason and raw payload."""
     fetch = (_fetch_failure(resp).where(~F.col("accepted"))
@@ -64,31 +100,7 @@ def rejects(resp: DataFrame) -> DataFrame:
                                               F.col("detail"), F.lit("body is not a JSON object"))),
                                           F.col("body")))
              .dropDuplicates(["fetch_id"]).drop("fetch_id"))
-    cyc = classified_cycles(resp)
-    has_winner = F.lit(False)
-    for f in FEEDS:
-        has_winner = has_winner | F.col(f).isNotNull()
-    missing = F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in FEEDS])
-    align = (cyc.where(has_winner)
-             .select(*CYCLE_KEY, F.explode(F.filter(missing, lambda x: x.isNotNull())).alias("f"))
-             .select(*_reject("align", F.col("f"), _null_str(),
-                              F.lit("no winning response"), _null_str())))
-    snap_rows = F.array(*[F.when(~F.col(f"{f}_ok"), F.struct(
-        F.lit(f).alias("f"), F.col(f"{f}_reason").alias("r"), F.col(f"{f}.body").alias("p")))
-        for f in SNAPSHOT_FEEDS])
-    snap = (cyc.where("complete")
-            .select(*CYCLE_KEY, F.explode(F.filter(snap_rows, lambda x: x.isNotNull())).alias("x"))
-            .select(*_reject("snapshot", F.col("x.f"), _null_str(), F.col("x.r"), F.col("x.p"))))
-    depth_rows = F.when(F.col("book").isNull(), F.array(F.struct(
-        F.lit(None).cast("string").alias("s"), F.lit("books_full has no data[0]").alias("r")))
-    ).otherwise(F.filter(F.array(*[F.struct(F.lit(s).alias("s"), books.side_reason(s).alias("r"))
-                                   for s in books.SIDES]), lambda x: x["r"].isNotNull()))
-    depth = (cyc.where(F.col("snapshot") & ~F.col("lenient"))
-             .select(*CYCLE_KEY, F.col("books_full.body").alias("p"),
-                     F.explode(depth_rows).alias("x"))
-             .select(*_reject("depth", F.lit("books_full"), F.col("x.s"), F.col("x.r"),
-                              F.col("p"))))
-    return fetch.unionByName(align).unionByName(snap).unionByName(depth)
+    return fetch.unionByName(_cycle_rejects(classified_cycles(resp)))
 
 
 def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
