@@ -17,8 +17,9 @@ _KEYS_DDL = "inst_id string, cycle_ts string, ts string"
 
 def read_spool_dir(spark: SparkSession, directory: str, glob: str = "*.json") -> DataFrame:
     """Spool files of a folder as (path, prefix, text), one row per whole file."""
-    files = (spark.read.option("wholetext", "true").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").text(directory))
+    # `wholetext` goes to `text()` itself: its keyword default would override an option.
+    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .text(directory, wholetext=True))
     name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
     return files.select(F.col("_metadata.file_path").alias("path"),
                         F.regexp_extract(name, r"^(.*)_[0-9]{8}_[0-9]{6}\.json$", 1).alias("prefix"),
