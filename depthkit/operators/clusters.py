@@ -51,10 +51,23 @@ def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     return np.array(centers)
 
 
-def _sq_dist(x: np.ndarray, x2: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances (n x k) via |x|^2 - 2 x.c + |c|^2, clipped at zero."""
-    d = x2[:, None] - 2.0 * (x @ centers.T) + (centers ** 2).sum(1)[None, :]
-    return np.maximum(d, 0.0)
+def _assign(cols: list[np.ndarray], centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of every point (lowest index on ties) and its squared distance.
+
+    One pass of flat arrays per centre: k is at most a few, so this beats forming
+    the n x k distance matrix, and every distance is exact (no cancellation).
+    """
+    def dist(c):
+        return sum((col - c[j]) ** 2 for j, col in enumerate(cols))
+
+    best = dist(centers[0])
+    labels = np.zeros(len(best), dtype=np.int64)
+    for i in range(1, len(centers)):
+        d = dist(centers[i])
+        closer = d < best
+        labels[closer] = i
+        best = np.where(closer, d, best)
+    return labels, best
 
 
 def _means(x: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
@@ -84,21 +97,21 @@ def _refine_exact(x: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray
 
 def _lloyd(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:
     k = len(centers)
-    x2 = (x ** 2).sum(1)
+    cols = [np.ascontiguousarray(x[:, j]) for j in range(x.shape[1])]
     labels = None
     for _ in range(_MAX_ITER):
-        d = _sq_dist(x, x2, centers)
-        new = d.argmin(1)
+        new, own = _assign(cols, centers)
         counts = np.bincount(new, minlength=k)
         while (counts == 0).any():
             # An empty cluster takes the point farthest from its centre among
             # clusters that can spare one.
             empty = int(np.flatnonzero(counts == 0)[0])
-            far = d[np.arange(len(x)), new].copy()
+            far = own.copy()
             far[counts[new] <= 1] = -1.0
             i = int(far.argmax())
             counts[new[i]] -= 1
             new[i] = empty
+            own[i] = 0.0
             counts[empty] = 1
         centers = _means(x, new, k)
         if labels is not None and np.array_equal(new, labels):
