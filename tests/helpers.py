@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
@@ -15,7 +16,7 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
