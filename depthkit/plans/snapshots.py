@@ -134,3 +134,27 @@ def book_ts_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds between a deep book's own ts and the ticker ts that replaces it."""
     return (stamp_depth(spark, data_dir).where(F.col("book_ts").isNotNull())
             .withColumn("skew_ms", F.col("book_ts") - F.col("ts")))
+
+
+def spread_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and UTC minute of the ticker ts: the best ask and bid of the
+    minute's last snapshot, their spread and mid price, and the mean and widest
+    spread over all snapshots of the minute.
+
+    One aggregation on (inst_id, minute). Every aggregate has a fixed-width
+    buffer, so Spark combines map-side and a busy instrument spreads over its
+    minutes instead of landing in one task.
+    """
+    snaps = ingest_market_snapshots(spark, data_dir).select(
+        "inst_id", "cycle_ts", "ts", "askPx", "bidPx",
+        F.date_trunc("minute", F.timestamp_millis("ts")).alias("minute"),
+        (F.col("askPx") - F.col("bidPx")).alias("spread"))
+    last = F.max_by(F.struct("askPx", "bidPx", "spread"), F.struct("ts", "cycle_ts"))
+    return (snaps.groupBy("inst_id", "minute")
+            .agg(F.count(F.lit(1)).alias("n_snapshots"), last.alias("last"),
+                 F.avg("spread").alias("avg_spread"), F.max("spread").alias("max_spread"))
+            .select("inst_id", "minute", "n_snapshots",
+                    F.col("last.askPx").alias("ask"), F.col("last.bidPx").alias("bid"),
+                    F.col("last.spread").alias("spread"),
+                    ((F.col("last.askPx") + F.col("last.bidPx")) / 2).alias("mid"),
+                    "avg_spread", "max_spread"))
