@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthkit import CYCLE_KEY
-from depthkit.operators import books, clusters, statistics
+from depthkit.operators import books, clusters, series, statistics
 from depthkit.plans.core import (BOOK_KEY, deep_books, depth_only, depth_summaries,
                                  snapshot_books, snapshot_cycles, summarise, valid_book_levels)
 from depthkit.plans.snapshots import ingest_market_snapshots
@@ -259,3 +259,19 @@ def nested_book_summary(book_rows: DataFrame, keys, fraction: float = statistics
     """The 15 exact depth statistics of books given as rows with typed `asks_t`/`bids_t`
     arrays of (price, volume, cnt)."""
     return summarise(book_rows, keys, clustered=False, fraction=fraction, stamp=False)
+
+
+DRIFT_COLUMNS = ("wavg_vol_ask", "wavg_vol_bid", "tot_vol_ask", "tot_vol_bid")
+
+
+def depth_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument, the change of each side's volume-weighted price and total
+    volume from the instrument's previous depth summary, to spot a thinning book.
+
+    The first summary of an instrument has no previous one; its changes are null.
+    """
+    summaries = depth_summary_no_clusters(spark, data_dir).select(
+        "inst_id", "cycle_ts", *DRIFT_COLUMNS)
+    paired = series.with_previous(summaries, ["inst_id"], "cycle_ts", DRIFT_COLUMNS)
+    return paired.select("inst_id", "cycle_ts", "prev_cycle_ts", *DRIFT_COLUMNS,
+                         *[(F.col(c) - F.col(f"prev_{c}")).alias(f"d_{c}") for c in DRIFT_COLUMNS])
