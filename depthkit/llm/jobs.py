@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthkit.llm import packing
+from depthkit.llm import packing, sharding, token_files
 from depthkit.llm.tables import read_table
+from depthkit.session import ensure_checkpoint_dir
 
 
 def tokenizer_path(name: str) -> str:
@@ -21,3 +23,19 @@ def pack_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document in 40 shards of near-equal bytes; equal texts stay together."""
+    placed = sharding.shard_by_bytes(read_table(spark, data_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as token files to the shared folder and reads back a checksum of each."""
+    folder = f"{ensure_checkpoint_dir(spark)}/token-files-{uuid.uuid4()}"
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder,
+                                  tokenizer_path("word_bpe_49k.json"))
+    return (token_files.read_token_files(spark, folder)
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from depthkit.llm.tokens import read_tokenizer, words_of
+from depthkit.llm.words import slices
 
 
 class Piece(NamedTuple):
@@ -120,9 +121,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         words, windows = words_of(definition.value), Windows(window, most_open)
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.encode(text.as_py() or "") + end
+        for batch in (part for whole in batches for part in slices(whole)):
+            texts = words.encode([text or "" for text in batch.column(1).to_pylist()])
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
+                ids += end
                 rest = Piece(doc_id, 0, len(ids) // 4, ids)
                 while rest.length > window:
                     full, rest = rest.cut(window)

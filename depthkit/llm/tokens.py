@@ -12,6 +12,9 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -53,24 +56,34 @@ class WordTokens(dict):
     """Maps a word to the ids it has after a space; "\\n" and a word, to their ids together.
 
     For tokenizers that keep a run of letters, with the space before it, in one piece. At most
-    `limit` words are kept; later new words are encoded each time. Control strings such as an
+    `limit` words are kept, some 300 MB; later new words are encoded each time. Control strings such as an
     end-of-text marker are ordinary text.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1_500_000):
         super().__init__()
         tokenizer.encode_special_tokens = True
         self.tokenizer, self.model, self.limit = tokenizer, merge_table(tokenizer), limit
         self.normalizer, self.alphabet = tokenizer.normalizer, byte_alphabet()
         self.newline = self._ids("\n")
-        self.space = " " if self._ids(" a") != self._ids("a") else ""
+        self.space = self.alphabet[32] if self._ids(" a") != self._ids("a") else ""
+        self.folds = self._ids("A") == self._ids("a")
         self.marks = {mark: self._ids(mark) for mark in CLOSING_MARKS}
 
-    def encode(self, text: str) -> bytes:
-        if any(pair in text for pair in DOUBLE_SPACES):
-            return b"".join(map(self._piece, PIECE.findall(text)))
-        words = text.replace("\n", " \n").split(" ")
-        return self._ids(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Each different word of the batch is looked up once."""
+        if self.folds:
+            texts = [text.replace("Σ", "σ").lower() for text in texts]  # lower() alone looks around a sigma
+        regular = [not text[:1].isspace() and not any(pair in text for pair in DOUBLE_SPACES) for text in texts]
+        words = pc.split_pattern(pa.array(["\n" + text.replace("\n", " \n") if plain else "\n"
+                                           for text, plain in zip(texts, regular)], pa.large_string()), " ")
+        coded = words.flatten().dictionary_encode()
+        known = pa.array([self[word] for word in coded.dictionary.to_pylist()], pa.large_binary())
+        _, ends, ids = known.take(coded.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        ids, skipped = memoryview(ids or b""), len(self.newline)
+        return [bytes(ids[start + skipped: end]) if plain else b"".join(map(self._piece, PIECE.findall(text)))
+                for text, plain, start, end in zip(texts, regular, ends, ends[1:])]
 
     def _piece(self, piece: str) -> bytes:
         """Ids of a word with the white space before it."""
@@ -83,17 +96,18 @@ class WordTokens(dict):
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _letters(self, word: str) -> bytes:
+    def _letters(self, word: str, space: str = "") -> bytes:
         """Ids of a run of letters, straight from the merge table."""
-        word = word.encode().decode("latin-1").translate(self.alphabet)
-        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.alphabet)
+        return array("I", [token.id for token in self.model.tokenize(space + word)]).tobytes()
 
     def __missing__(self, key: str) -> bytes:
         after_line = key[:1] == "\n"
         word = key[1:] if after_line else key
-        plain = self.normalizer.normalize_str(word) if self.normalizer and word else word
+        plain = word if word.isascii() or not self.normalizer else self.normalizer.normalize_str(word)
         if word.isalpha() and plain.isalpha():
-            ids = self.newline + self._letters(plain) if after_line else self._letters(self.space + plain)
+            ids = self.newline + self._letters(plain) if after_line else self._letters(plain, self.space)
         elif word[-1:] in self.marks and word[:-1].isalpha() and plain[:-1].isalpha():
             ids = self[key[:-1]] + self.marks[word[-1]]
         else:

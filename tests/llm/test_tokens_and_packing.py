@@ -19,8 +19,8 @@ def test_word_memo_gives_the_tokenizers_ids(tokenizer_dir, name):
     draw = random.Random(1)
     texts = ["", "\n", "a\n\nb", "it's I'll, OK?", "<|endoftext|> a", "12 34,5", "\x1c!\x1ca", "日本語 テキスト\n好", "İ. İa"]
     texts += ["".join(draw.choice("ab .,\n\t'sé1\x1c\xa0!İΣ́") for _ in range(draw.randrange(14))) for _ in range(3000)]
-    for text in texts:
-        assert words.encode(text) == array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes(), text
+    for text, ids in zip(texts, words.encode(texts)):
+        assert ids == array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes(), text
 
 
 def test_every_id_lies_in_one_gapless_window(documents, tokenizer_dir):
