@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthkit.llm import packing, sharding, token_files
+from depthkit.llm import contamination, near_duplicates, packing, repeated_lines, sharding, token_files
 from depthkit.llm.tables import read_table
 from depthkit.session import ensure_checkpoint_dir
 
@@ -39,3 +39,20 @@ def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                   tokenizer_path("word_bpe_49k.json"))
     return (token_files.read_token_files(spark, folder)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses to later documents, and a digest of what it keeps."""
+    shorter = repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return shorter.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, named by its least document id."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that share a passage, and where it lies."""
+    return contamination.find_overlaps(read_table(spark, data_dir, "documents"),
+                                       read_table(spark, data_dir, "benchmark"))

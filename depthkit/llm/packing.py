@@ -121,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         words, windows = words_of(definition.value), Windows(window, most_open)
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, most=1 << 24)):
             texts = words.encode([text or "" for text in batch.column(1).to_pylist()])
             for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
                 ids += end

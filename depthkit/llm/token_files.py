@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                    pack_blocks(np.frombuffer(b"".join(texts), "<u4")))
             return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names=names)
 
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, most=1 << 24)):
             encoded = words.encode([text or "" for text in batch.column(1).to_pylist()])
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
                 doc_ids.append(doc_id)

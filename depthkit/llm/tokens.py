@@ -56,11 +56,11 @@ class WordTokens(dict):
     """Maps a word to the ids it has after a space; "\\n" and a word, to their ids together.
 
     For tokenizers that keep a run of letters, with the space before it, in one piece. At most
-    `limit` words are kept, some 300 MB; later new words are encoded each time. Control strings such as an
+    `limit` words are kept, some 200 MB; later new words are encoded each time. Control strings such as an
     end-of-text marker are ordinary text.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
         super().__init__()
         tokenizer.encode_special_tokens = True
         self.tokenizer, self.model, self.limit = tokenizer, merge_table(tokenizer), limit
@@ -78,7 +78,8 @@ class WordTokens(dict):
         words = pc.split_pattern(pa.array(["\n" + text.replace("\n", " \n") if plain else "\n"
                                            for text, plain in zip(texts, regular)], pa.large_string()), " ")
         coded = words.flatten().dictionary_encode()
-        known = pa.array([self[word] for word in coded.dictionary.to_pylist()], pa.large_binary())
+        found = coded.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self.__getitem__, found)), pa.large_binary())
         _, ends, ids = known.take(coded.indices).buffers()
         ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
         ids, skipped = memoryview(ids or b""), len(self.newline)
