@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthkit.llm import contamination, near_duplicates, packing, repeated_lines, sharding, token_files
+from depthkit.llm import (
+    contamination, licenses, near_duplicates, packing, personal_data, quality, repeated_lines, sharding, token_files)
 from depthkit.llm.tables import read_table
 from depthkit.session import ensure_checkpoint_dir
 
@@ -56,3 +57,29 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage, and where it lies."""
     return contamination.find_overlaps(read_table(spark, data_dir, "documents"),
                                        read_table(spark, data_dir, "benchmark"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality measures of each document, whether it fails outright, and whether it is kept."""
+    return quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence phrases and notices in each document, with labels as comma-separated text."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document: counts by kind, a digest of the certain ones, and all as text."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["certain"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda s: s["certain"])
+    counts = [count_of(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
