@@ -79,12 +79,14 @@ def side_reason(side: str) -> Column:
             .when(~F.forall(t, level_ok), f"{side}s have an invalid level"))
 
 
-def explode_levels(books: DataFrame, keys: Sequence[str]) -> DataFrame:
+def explode_levels(books: DataFrame, keys: Sequence[str], keep: Column | None = None) -> DataFrame:
     """One row per level of both typed sides: keys, side, pos, price, volume, cnt,
     volume_text, plus `cluster` when the books carry `ask_cluster`/`bid_cluster`.
 
-    `inline` keeps the child's hash partitioning on the cycle key, so per-side
-    aggregations and windows that follow need no exchange.
+    With `keep`, only books that meet it have levels. A filter in front would be moved
+    below the decoding and decode every book again; here a rejected book simply has no
+    list to unfold. The rows keep the books' hash partitioning, so per-side aggregations
+    and windows that follow need no exchange.
     """
     clustered = "ask_cluster" in books.columns
     has_text = "volume_text" in books.schema["asks_t"].dataType.elementType.fieldNames()
@@ -100,7 +102,9 @@ def explode_levels(books: DataFrame, keys: Sequence[str]) -> DataFrame:
                 fields.append(F.get(F.col(f"{side}_cluster"), i).alias("cluster"))
             return F.struct(*fields)
         return F.transform(F.col(f"{side}s_t"), level)
-    return books.select(*keys, F.inline(F.concat(tag("ask"), tag("bid"))))
+    levels = F.concat(tag("ask"), tag("bid"))
+    return (books.select(*keys, F.inline_outer(levels if keep is None else F.when(keep, levels)))
+            .where(F.col("side").isNotNull()))
 
 
 def typed_level_rows(books: DataFrame, keys: Sequence[str]) -> DataFrame:

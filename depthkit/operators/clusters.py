@@ -78,21 +78,24 @@ def _means(x: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
 
 def _refine_exact(x: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd steps with exact distances until every point is at least as close to its
-    own mean as to any other (a point tied with its own mean keeps its label)."""
-    rows = np.arange(len(x))
-    for _ in range(_MAX_ITER):
+    own mean as to any other (a point tied with its own mean keeps its label).
+
+    Each step lowers the sum of distances, so the steps come to an end. A cluster that all
+    its points would leave keeps the one nearest to its mean."""
+    rows, last = np.arange(len(x)), np.inf
+    while True:
         centers = _means(x, labels, k)
         d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
         own = d[rows, labels]
         best = d.argmin(1)
         move = own > d[rows, best]
-        if not move.any():
+        if not move.any() or own.sum() >= last:  # no gain is left beyond rounding
             return labels, centers
+        last = own.sum()
         new = np.where(move, best, labels)
-        if len(np.unique(new)) < k:
-            return labels, centers
+        for j in np.setdiff1d(labels, new):
+            new[np.where(labels == j, own, np.inf).argmin()] = j
         labels = new
-    return labels, _means(x, labels, k)
 
 
 def _lloyd(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:

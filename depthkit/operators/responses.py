@@ -21,15 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthkit import CYCLE_KEY, FEEDS
+from depthkit.functions.json_text import whole_object
 from depthkit.schemas import ENVELOPE_DDL
 
-# Strict JSON: single-quoted strings are not JSON.
-_JSON_OPTIONS = {"allowSingleQuotes": "false"}
-
-
-def envelope(body: Column) -> Column:
-    return F.from_json(body, ENVELOPE_DDL, _JSON_OPTIONS)
-
 
 def is_accepted(body: str = "body", status: str = "http_status") -> Column:
     """Acceptance as one expression with a single parse of the body.
@@ -37,16 +31,14 @@ def is_accepted(body: str = "body", status: str = "http_status") -> Column:
     An unparseable body yields a null `code`, so no separate parse flag is needed.
     Filters on this condition stay cheap after Catalyst inlines them into the scan.
     """
-    code = F.from_json(F.col(body), "code string", _JSON_OPTIONS)["code"]
+    code = whole_object(F.col(body), "code string")["code"]
     return F.coalesce((F.col(status) == 200) & (code == "0"), F.lit(False))
 
 
 def with_envelope(df: DataFrame, body: str = "body") -> DataFrame:
     """Add `parsed`, `code`, `msg` and `accepted` from the response envelope."""
-    env = envelope(F.col(body))
-    parsed = F.coalesce(env.isNotNull() & env["_corrupt_record"].isNull(), F.lit(False))
-    return (df.withColumn("_env", env)
-            .withColumn("parsed", parsed)
+    return (df.withColumn("_env", whole_object(F.col(body), ENVELOPE_DDL))
+            .withColumn("parsed", F.col("_env").isNotNull())
             .withColumn("code", F.when(F.col("parsed"), F.col("_env.code")))
             .withColumn("msg", F.when(F.col("parsed"), F.col("_env.msg")))
             .withColumn("accepted", F.coalesce(

@@ -3,7 +3,8 @@
 Every wire value is read as text and converted with the JSON-number rules of
 `depthkit.functions.numbers`. A snapshot is all or nothing: one value that is
 missing or does not convert drops the whole cycle, and the failing feeds are
-reported with a reason so the cycle can be quarantined instead of lost.
+reported with a reason so the cycle can be quarantined instead of lost. A ticker
+time outside the years 1 to 9999 has no date, so it does not convert either.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthkit import CYCLE_KEY
-from depthkit.functions.clock import utc_date, utc_time
+from depthkit.functions.clock import in_calendar, utc_date, utc_time
 from depthkit.functions.numbers import json_double, json_long
 from depthkit.schemas import (BOOK_DDL, CANDLE_DDL, CANDLE_NUMBERS, SNAPSHOT_DATA_COLUMNS,
                               TICKER_DDL, TICKER_NUMBERS, TICKER_TEXT)
@@ -83,7 +84,7 @@ def snapshot_records(cycles: DataFrame, depth: int = TOP_DEPTH) -> DataFrame:
         candle_bad = candle_bad | F.col(name).isNull()
     candle_reason = (F.when(F.col("_candle").isNull(), "candlestick has no data[0]")
                      .when(candle_bad, "candlestick value missing or does not convert"))
-    ticker_bad = F.col("ts").isNull()
+    ticker_bad = in_calendar("ts").isNull()
     for name in TICKER_TEXT + TICKER_NUMBERS:
         ticker_bad = ticker_bad | F.col(name).isNull()
     ticker_reason = (F.when(F.col("_ticker").isNull(), "ticker has no data[0]")

@@ -21,8 +21,9 @@ Shortest band without a self-join: with running sums `c` (inclusive) and `b`
 qualifies when b[l] <= c[r] - f*T. Each level emits a start row (key b, tag 0)
 and an end row (key c - f*T, tag 1); sorted by (key, tag), the running maximum
 position over start rows seen at an end row is the tightest left edge for that
-right edge. The smallest (r - l, l) over end rows is the band. Weights are exact
-decimals, so the threshold test has no rounding.
+right edge. The smallest (r - l, l) over end rows is the band. Weights are whole
+numbers in units that suit the side's largest volume, so the threshold test has
+no rounding, whatever the magnitude of the volumes.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthkit.functions.numbers import EXACT_WEIGHT, json_decimal
+from depthkit.functions.numbers import SCALED_SUM, scaled_weight
 from depthkit.operators.clusters import cluster_profile
 
 DEFAULT_FRACTION = 0.75
@@ -49,12 +50,12 @@ def check_fraction(fraction: float) -> decimal.Decimal:
     return f
 
 
-def _weight(levels: DataFrame) -> Column:
-    """Exact band weight: the wire text when present, else the shortest text of the double."""
-    from_double = F.col("volume").cast("string").try_cast(EXACT_WEIGHT)
+def _weight(levels: DataFrame, side: Sequence[str]) -> Column:
+    """Exact band weight: from the wire text when present, else the shortest text of the double."""
+    text = F.col("volume").cast("string")
     if "volume_text" in levels.columns:
-        return F.coalesce(json_decimal(F.col("volume_text")), from_double)
-    return from_double
+        text = F.coalesce("volume_text", text)
+    return scaled_weight(text, F.max("volume").over(Window.partitionBy(*side)))
 
 
 def _median(sorted_values: Column) -> Column:
@@ -65,7 +66,7 @@ def _median(sorted_values: Column) -> Column:
 
 
 def _band_key(c: Column) -> Column:
-    return c.cast(EXACT_WEIGHT)
+    return c.cast(SCALED_SUM)
 
 
 def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DEFAULT_FRACTION,
@@ -86,7 +87,7 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
     if bands:
         by_pos = Window.partitionBy(*g).orderBy("pos")
         by_cnt = Window.partitionBy(*g).orderBy("cnt")
-        df = levels.withColumn("_w", _weight(levels)).select(
+        df = levels.withColumn("_w", _weight(levels, g)).select(
             "*",
             F.sum("_w").over(by_pos.rowsBetween(_UNB, _CUR)).alias("_c"),
             F.sum("_w").over(by_pos.rowsBetween(_UNB, _UNF)).alias("_t"),
@@ -124,7 +125,7 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
         F.count(s(F.lit(1))).alias("n_levels"),
         F.sum(s(F.col("volume"))).alias("tot_vol"),
         F.sum(s(F.col("price") * F.col("volume"))).alias("_pv"),
-        F.sum(s(F.col("cnt"))).alias("tot_cnt"),
+        F.sum(s(F.col("cnt").cast("decimal(38,0)"))).alias("tot_cnt"),
         F.sum(s(F.col("price") * F.col("cnt"))).alias("_pc"),
         F.array_sort(F.collect_list(s(F.col("volume")))).alias("_vols"),
         F.array_sort(F.collect_list(s(F.col("cnt")))).alias("_cnts"),
@@ -152,7 +153,7 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
     cols = [*[F.col(k) for k in g], "n_levels", "tot_vol",
             F.when(F.col("tot_vol") > 0, F.col("_pv") / F.col("tot_vol"))
              .otherwise(F.lit(0.0)).alias("wavg_vol"),
-            F.when(F.col("tot_cnt") > 0, F.col("_pc") / F.col("tot_cnt"))
+            F.when(F.col("tot_cnt") > 0, F.col("_pc") / F.col("tot_cnt").cast("double"))
              .otherwise(F.lit(0.0)).alias("wavg_cnt"),
             _median(F.col("_vols")).alias("med_vol"),
             _median(F.col("_cnts")).alias("med_cnt"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthkit import CYCLE_KEY, FEEDS
@@ -22,12 +22,9 @@ def snapshots_from(cycles: DataFrame) -> DataFrame:
     return cycles.where(snapshot.snapshot_ok()).select(*snapshot.snapshot_columns())
 
 
-def snapshot_books(cycles: DataFrame) -> DataFrame:
-    """Cycles that gave a snapshot, with their deep book decoded and checked.
-
-    The book is stamped with the ticker's `ts`; its own time is `book_ts`.
-    """
-    return books.with_book_checks(cycles.where(snapshot.snapshot_ok()))
+def summarised_book(strict: bool = False) -> Column:
+    """Whether a decoded cycle gave a snapshot and has a valid deep book."""
+    return snapshot.snapshot_ok() & F.col("strict" if strict else "lenient")
 
 
 def deep_books(responses: DataFrame) -> DataFrame:
@@ -41,15 +38,17 @@ def deep_books(responses: DataFrame) -> DataFrame:
 
 def valid_book_levels(responses: DataFrame, strict: bool = False) -> DataFrame:
     """Long-form levels of every valid deep book: K, side, pos, price, volume, cnt."""
-    checked = deep_books(responses).where("strict" if strict else "lenient")
-    return books.explode_levels(checked, CYCLE_KEY)
+    return books.explode_levels(deep_books(responses), CYCLE_KEY, F.col("strict" if strict else "lenient"))
 
 
 def summarise(books_df: DataFrame, keys, clustered: bool, fraction: float,
-              stamp: bool = True) -> DataFrame:
-    """Depth statistics of checked books (already filtered to valid ones)."""
+              stamp: bool = True, keep: Column | None = None) -> DataFrame:
+    """Depth statistics of the checked books that meet `keep` (by default all; they must be valid).
+
+    A book of a cycle is stamped with the ticker's `ts`; its own time is `book_ts`.
+    """
     max_k = clusters.MAX_CLUSTERS if clustered else 0
-    levels = books.explode_levels(books_df, keys)
+    levels = books.explode_levels(books_df, keys, keep)
     out = statistics.depth_statistics(levels, keys, fraction, max_clusters=max_k)
     if stamp:
         out = out.select(*CYCLE_KEY, "ts", utc_date("ts").alias("date"),
@@ -61,13 +60,11 @@ def summarise(books_df: DataFrame, keys, clustered: bool, fraction: float,
 def depth_summaries(cycles: DataFrame, clustered: bool = True, strict: bool = False,
                     fraction: float = statistics.DEFAULT_FRACTION) -> DataFrame:
     """Depth summary rows of snapshot cycles whose deep book is valid."""
-    checked = snapshot_books(cycles).where("strict" if strict else "lenient")
-    return summarise(checked, BOOK_KEY, clustered, fraction)
+    return summarise(books.with_book_checks(cycles), BOOK_KEY, clustered, fraction, keep=summarised_book(strict))
 
 
 def depth_only(responses: DataFrame, clustered: bool = True,
                fraction: float = statistics.DEFAULT_FRACTION) -> DataFrame:
     """Summaries of every valid deep book on its own, stamped with the book's ts."""
-    checked = (deep_books(responses).where("lenient")
-               .where(F.col("book_ts").isNotNull()).withColumn("ts", F.col("book_ts")))
-    return summarise(checked, BOOK_KEY, clustered, fraction)
+    checked = deep_books(responses).withColumn("ts", F.col("book_ts"))
+    return summarise(checked, BOOK_KEY, clustered, fraction, keep=F.col("lenient") & F.col("ts").isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from depthkit import CYCLE_KEY
 from depthkit.operators import books, clusters, series, statistics
 from depthkit.plans.core import (BOOK_KEY, deep_books, depth_only, depth_summaries,
-                                 snapshot_books, snapshot_cycles, summarise, valid_book_levels)
+                                 snapshot_cycles, summarise, summarised_book, valid_book_levels)
 from depthkit.plans.snapshots import ingest_market_snapshots
 from depthkit.sources.tables import responses
 
@@ -153,8 +153,7 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.transform(lv, lambda x: x["cnt"]))
     return (sides.withColumn("cent", cent)
             .select(*SIDE_KEY,
-                    F.least(F.col("n_levels"), F.lit(clusters.MAX_CLUSTERS)).cast("bigint")
-                    .alias("n_clusters"),
+                    F.size("cent").cast("bigint").alias("n_clusters"),
                     F.aggregate(F.col("cent"), F.lit(0.0), lambda a, c: a + c["vol"])
                     .alias("vol_total"),
                     F.aggregate(F.col("cent"), F.lit(0.0), lambda a, c: a + c["cnt"])
@@ -231,10 +230,9 @@ def snapshot_depth_join(spark: SparkSession, data_dir: str) -> DataFrame:
     as book keys instead of being joined back.
     """
     keys = (*BOOK_KEY, "last", "bidPx", "askPx")
-    cycles = snapshot_cycles(responses(spark, data_dir))
-    checked = snapshot_books(cycles).where("lenient")
+    checked = books.with_book_checks(snapshot_cycles(responses(spark, data_dir)))
     out = summarise(checked, keys, clustered=False, fraction=statistics.DEFAULT_FRACTION,
-                    stamp=False)
+                    stamp=False, keep=summarised_book())
     return out.select(*BOOK_KEY, "last", "bidPx", "askPx", "wavg_vol_ask", "wavg_vol_bid",
                       "tot_vol_ask", "tot_vol_bid", "entropy")
 

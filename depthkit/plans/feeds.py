@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from depthkit import CYCLE_KEY, FEEDS
 from depthkit.functions.clock import local_date_time
-from depthkit.operators.responses import (_JSON_OPTIONS, align_feeds, aligned_ids,
+from depthkit.functions.json_text import STRICT_JSON
+from depthkit.operators.responses import (align_feeds, aligned_ids,
                                           current_responses, is_accepted, with_envelope)
 from depthkit.sources.tables import responses
 
@@ -23,7 +24,7 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelope of every fetch: whether the body is a JSON object, its code, msg and
     the number of elements in `data`."""
     env = with_envelope(responses(spark, data_dir))
-    data = F.from_json(F.col("body"), "data array<string>", _JSON_OPTIONS)["data"]
+    data = F.from_json(F.col("body"), "data array<string>", STRICT_JSON)["data"]
     return (env.select("fetch_id", "feed", "parsed", "code", "msg",
                        F.when(F.col("parsed"), F.size(data)).cast("bigint").alias("n_data"))
             .dropDuplicates(["fetch_id"]))
@@ -39,8 +40,8 @@ def head_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON type of data[0] of each accepted response (null when data is empty or
     not an array)."""
     r = responses(spark, data_dir).where(is_accepted())
-    as_array = F.from_json(F.col("body"), "data array<string>", _JSON_OPTIONS)["data"]
-    raw = F.from_json(F.col("body"), "data string", _JSON_OPTIONS)["data"]
+    as_array = F.from_json(F.col("body"), "data array<string>", STRICT_JSON)["data"]
+    raw = F.from_json(F.col("body"), "data string", STRICT_JSON)["data"]
     head_type = F.when(F.size(as_array) > 0, _json_type(F.substring(raw, 2, 1)))
     return r.select("fetch_id", "feed", head_type.alias("head_type")).dropDuplicates(["fetch_id"])
 

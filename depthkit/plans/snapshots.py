@@ -10,7 +10,7 @@ from depthkit.functions.clock import utc_date, utc_time
 from depthkit.functions.numbers import json_double, json_long
 from depthkit.operators import books, snapshot
 from depthkit.operators.responses import winning_responses
-from depthkit.plans.core import snapshot_books, snapshot_cycles, snapshots_from
+from depthkit.plans.core import snapshot_cycles, snapshots_from
 from depthkit.schemas import CANDLE_DDL, CANDLE_NUMBERS, TICKER_DDL, TICKER_NUMBERS, TICKER_TEXT
 from depthkit.sources.tables import responses
 
@@ -126,14 +126,15 @@ def repeated_ticker_ts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deep books of snapshot cycles, stamped with the ticker's ts; book_ts is their own."""
-    checked = snapshot_books(snapshot_cycles(responses(spark, data_dir)))
-    return checked.where(F.col("book").isNotNull()).select(*CYCLE_KEY, "ts", "book_ts")
+    cycles = snapshot_cycles(responses(spark, data_dir)).where(snapshot.snapshot_ok())
+    return (cycles.withColumn("book", books.deep_book(F.col("books_full.body"))).where("book is not null")
+            .select(*CYCLE_KEY, "ts", json_long(F.col("book.ts")).alias("book_ts")))
 
 
 def book_ts_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds between a deep book's own ts and the ticker ts that replaces it."""
     return (stamp_depth(spark, data_dir).where(F.col("book_ts").isNotNull())
-            .withColumn("skew_ms", F.col("book_ts") - F.col("ts")))
+            .withColumn("skew_ms", F.try_subtract("book_ts", "ts")))
 
 
 def spread_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +142,8 @@ def spread_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     minute's last snapshot, their spread and mid price, and the mean and widest
     spread over all snapshots of the minute.
 
-    One aggregation on (inst_id, minute). Every aggregate has a fixed-width
-    buffer, so Spark combines map-side and a busy instrument spreads over its
-    minutes instead of landing in one task.
+    One aggregation on (inst_id, minute), combined before the shuffle, so a busy
+    instrument spreads over its minutes instead of landing in one task.
     """
     snaps = ingest_market_snapshots(spark, data_dir).select(
         "inst_id", "cycle_ts", "ts", "askPx", "bidPx",

@@ -40,7 +40,7 @@ SPOOL_FILES = StructType([
 
 # ---- wire bodies (every leaf read as text; numbers may be bare or quoted) --
 
-ENVELOPE_DDL = "code string, msg string, _corrupt_record string"
+ENVELOPE_DDL = "code string, msg string"
 
 BOOK_DDL = ("data array<struct<ts: string, asks: array<array<string>>, "
             "bids: array<array<string>>>>")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_OPTS = {"allowSingleQuotes": "false"}
+from depthkit.functions.json_text import STRICT_JSON, whole_list, whole_object
+
 _KEYS_DDL = "inst_id string, cycle_ts string, ts string"
 
 
@@ -27,18 +28,18 @@ def read_spool_dir(spark: SparkSession, directory: str, glob: str = "*.json") ->
 
 
 def spool_records(files: DataFrame) -> DataFrame:
-    """One row per record of each spool file, plus one flagged row per corrupt file.
+    """One row per record of each spool file, plus one flagged row per corrupt file. An empty list has
+    no records.
 
     Columns: path, prefix, pos, record (raw JSON text), inst_id, cycle_ts, ts, corrupt.
     """
-    as_array = F.from_json(F.col("text"), "array<string>", _OPTS)
-    obj = F.from_json(F.col("text"), "_corrupt_record string", _OPTS)
-    is_object = obj.isNotNull() & obj["_corrupt_record"].isNull()
-    records = F.when(as_array.isNotNull(), as_array).when(is_object, F.array(F.col("text")))
-    exploded = files.select("path", "prefix", records.alias("_recs")).select(
+    text = F.col("text")
+    records = F.coalesce(whole_list(text), F.when(whole_object(text, "ts string").isNotNull(), F.array(text)))
+    exploded = files.select("path", "prefix", records.alias("_recs")).where(
+        F.col("_recs").isNull() | (F.size("_recs") > 0)).select(
         "path", "prefix", F.posexplode_outer("_recs").alias("pos", "record"),
         F.col("_recs").isNull().alias("corrupt"))
-    keys = F.from_json(F.col("record"), _KEYS_DDL, _OPTS)
+    keys = F.from_json(F.col("record"), _KEYS_DDL, STRICT_JSON)
     ts = keys["ts"]
     return exploded.select(
         "path", "prefix", F.when(~F.col("corrupt"), F.col("pos")).cast("bigint").alias("pos"),

@@ -86,9 +86,10 @@ def band_of(spark, weights, fraction=0.75):
 
 
 def test_band_literal_cases(spark):
-    assert band_of(spark, [1, 2, 3, 4, 5]) == (2, 4)
-    assert band_of(spark, [1, 1, 1, 1]) == (0, 2)
-    assert band_of(spark, [0, 0, 0]) == (0, 0)
+    assert band_of(spark, [7, 0, 2, 9, 6]) == (0, 3)  # the last three hold 17 of 24, one too few
+    assert band_of(spark, [3, 3]) == (0, 1)
+    assert band_of(spark, [0, 8, 1, 1, 0]) == (1, 1)
+    assert band_of(spark, [0, 0]) == (0, 0)
 
 
 def test_count_band_with_gap(spark):
