@@ -18,6 +18,7 @@ from depthkit.operators import books, clusters, series, statistics
 from depthkit.plans.core import (BOOK_KEY, deep_books, depth_only, depth_summaries,
                                  snapshot_cycles, summarise, summarised_book, valid_book_levels)
 from depthkit.plans.snapshots import ingest_market_snapshots
+from depthkit.session import kept
 from depthkit.sources.tables import responses
 
 SIDE_KEY = (*CYCLE_KEY, "side")
@@ -267,9 +268,10 @@ def depth_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     volume from the instrument's previous depth summary, to spot a thinning book.
 
     The first summary of an instrument has no previous one; its changes are null.
+    The summaries are computed once, since the search for previous ones reads them twice.
     """
-    summaries = depth_summary_no_clusters(spark, data_dir).select(
-        "inst_id", "cycle_ts", *DRIFT_COLUMNS)
+    summaries = kept(depth_summary_no_clusters(spark, data_dir).select(
+        "inst_id", "cycle_ts", *DRIFT_COLUMNS))
     paired = series.with_previous(summaries, ["inst_id"], "cycle_ts", DRIFT_COLUMNS)
     return paired.select("inst_id", "cycle_ts", "prev_cycle_ts", *DRIFT_COLUMNS,
                          *[(F.col(c) - F.col(f"prev_{c}")).alias(f"d_{c}") for c in DRIFT_COLUMNS])

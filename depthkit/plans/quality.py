@@ -7,16 +7,18 @@ of the responses, plus a small one for per-fetch de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depthkit import CYCLE_KEY, FEEDS
 from depthkit.functions.clock import utc_date
 from depthkit.operators import books, snapshot
 from depthkit.operators.responses import align_feeds, is_accepted, with_envelope
+from depthkit.operators.series import with_previous
 from depthkit.plans.core import snapshot_cycles, snapshots_from, summarise
 from depthkit.plans.depth import ingest_depth_summaries
 from depthkit.plans.snapshots import ingest_market_snapshots
+from depthkit.session import kept
 from depthkit.sources.tables import responses
 
 SNAPSHOT_FEEDS = ("order_book", "candlestick", "ticker")
@@ -92,15 +94,17 @@ def _cycle_rejects(cyc: DataFrame) -> DataFrame:
     return cyc.select(*CYCLE_KEY, F.inline(entries))
 
 
-def rejects(resp: DataFrame) -> DataFrame:
-    """Every rejected input with its cycle, stage, feed, side, reason and raw payload."""
+def rejects(resp: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
+    """Every rejected input with its cycle, stage, feed, side, reason and raw payload.
+
+    `cycles` are the classified cycles of the same responses, if they are at hand."""
     fetch = (_fetch_failure(resp).where(~F.col("accepted"))
              .select("fetch_id", *_reject("fetch", F.col("feed"), _null_str(),
                                           F.concat_ws(": ", F.col("kind"), F.coalesce(
                                               F.col("detail"), F.lit("body is not a JSON object"))),
                                           F.col("body")))
              .dropDuplicates(["fetch_id"]).drop("fetch_id"))
-    return fetch.unionByName(_cycle_rejects(classified_cycles(resp)))
+    return fetch.unionByName(_cycle_rejects(classified_cycles(resp) if cycles is None else cycles))
 
 
 def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,13 +132,39 @@ def cycle_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if("snapshot").alias("snapshots"), F.count_if("depth").alias("depth")))
 
 
+def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which an instrument missed snapshots that are due each minute, and how many of its
+    cycles were polled in vain there; none means that polling had stopped.
+
+    Cycles are numbered along each instrument's history, day by day, so that the difference of two
+    snapshots' numbers counts the cycles between them.
+    """
+    cycles = kept(ingest_cycles(spark, data_dir).select(*CYCLE_KEY, "snapshot", F.to_date("cycle_ts").alias("day")))
+    before = Window.partitionBy("inst_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (cycles.groupBy("inst_id", "day").agg(F.count(F.lit(1)).alias("n"))
+            .select("inst_id", "day", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
+    in_day = F.row_number().over(Window.partitionBy("inst_id", "day").orderBy("cycle_ts"))
+    snapshots = kept(cycles.withColumn("in_day", in_day).where("snapshot").join(days, ["inst_id", "day"])
+                     .select(*CYCLE_KEY, (F.col("earlier") + F.col("in_day")).alias("number")))
+    minutes = (F.unix_micros("cycle_ts") - F.unix_micros("prev_cycle_ts")) / 60_000_000
+    return (with_previous(snapshots, ["inst_id"], "cycle_ts", ["number"])
+            .select("inst_id", F.col("prev_cycle_ts").alias("last_before"), F.col("cycle_ts").alias("first_after"),
+                    (F.floor(minutes + 0.5) - 1).alias("missed"),
+                    (F.col("number") - F.col("prev_number") - 1).cast("bigint").alias("attempted"))
+            .where("missed > 0"))
+
+
 def failure_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert events of the landed responses."""
+    return alerts(responses(spark, data_dir))
+
+
+def alerts(resp: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
     """Alert events: failed fetches, and winning payloads that fail conversion."""
-    resp = responses(spark, data_dir)
     fetch = (_fetch_failure(resp).where(F.col("kind").isNotNull())
              .select("fetch_id", *CYCLE_KEY, "feed", "kind", "detail")
              .dropDuplicates(["fetch_id"]))
-    cyc = classified_cycles(resp)
+    cyc = classified_cycles(resp) if cycles is None else cycles
     conv = F.array(
         *[F.when(F.col("complete") & ~F.col(f"{f}_ok"), F.struct(
             F.col(f"{f}.fetch_id").alias("id"), F.lit(f).alias("feed"))) for f in SNAPSHOT_FEEDS],

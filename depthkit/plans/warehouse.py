@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depthkit import CYCLE_KEY, schemas
-from depthkit.session import checkpoint_root, require_checkpoint_dir
+from depthkit.session import checkpoint_root, kept
 from depthkit.sources.spool import spool_records
 
 
@@ -117,26 +117,47 @@ def rebuild_dates(spark: SparkSession, rows: DataFrame, table: str, first: str,
     Other partitions are untouched. Rerunning gives the same table. The new rows
     replace their dates with a dynamic partition overwrite first; only then are
     dates of the range that no longer have rows dropped, so a run that stops
-    half-way never leaves a date of the range empty that should hold rows.
+    half-way never leaves a date of the range empty that should hold rows. The
+    rows are computed once, so both steps see the same ones.
     """
     in_range = F.col("date").between(F.lit(first), F.lit(last))
     target = spark.table(table).schema
+    new = kept(rows.where(in_range))
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode_key)
     spark.conf.set(mode_key, "dynamic")
     try:
-        (rows.where(in_range).select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+        (new.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
          .write.insertInto(table, overwrite=True))
     finally:
         spark.conf.set(mode_key, previous)
     # One row per date of the range: the list is bounded by the range, not the data.
-    kept = {r[0] for r in rows.where(in_range).select("date").distinct().collect()}
+    filled = {r[0] for r in new.select("date").distinct().collect()}
     for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
         value = spec.split("=", 1)[1]
-        if first <= value <= last and value not in kept:
+        if first <= value <= last and value not in filled:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date = '{value}')")
 
 
+def compact(spark: SparkSession, table: str, fields: Sequence[str]) -> DataFrame:
+    """Rewrites a table to one row for each cycle: the one with most of `fields` filled, then the latest ts.
+
+    The rows go to a new table, which takes the old one's place by renaming; until then the old one
+    stays as it is. Returns each cycle's `ts`, `n_filled`, and `n_rows` before the rewrite.
+    """
+    filled = sum(F.col(field).isNotNull().cast("bigint") for field in fields)
+    rows = spark.table(table).select(F.struct("*").alias("row"), *CYCLE_KEY, "ts", filled.alias("n_filled"))
+    best = kept(rows.groupBy(*CYCLE_KEY).agg(F.max_by("row", F.struct("n_filled", "ts")).alias("row"),
+                                             F.max("n_filled").alias("n_filled"), F.count(F.lit(1)).alias("n_rows")))
+    new, old = f"{table}_{uuid.uuid4().hex[:8]}", f"{table}_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {new} LIKE {table}")
+    best.select("row.*").write.insertInto(new)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+    spark.sql(f"DROP TABLE {old}")
+    return best.select(*CYCLE_KEY, "row.ts", "n_filled", "n_rows")
+
+
 def write_or_spool(df: DataFrame, write: Callable[[DataFrame], None], spool_dir: str,
                    batch_id: int, retries: int = 3, initial_delay: float = 1.0) -> bool:
     """Try `write(df)` up to `retries` times with doubling waits; on final failure save
@@ -169,10 +190,13 @@ def replay_spool(spark: SparkSession, files: DataFrame, targets: dict[str, str],
     ts as epoch milliseconds. Per (table, cycle) the record of the first path in
     path order, then lowest position, is appended. Returns the appended records
     (table_name, inst_id, cycle_ts, ts, path); the result is checkpointed before
-    any write, so it stays what this run appended. With `ledger`, the paths whose
-    records are all in their tables are recorded there as retired; corrupt files
-    are never retired.
+    any write, so it stays what this run appended. Table names are given without
+    their database. With `ledger`, the paths whose records are all in their tables
+    are recorded there as retired, and retired files are not read again; corrupt
+    files are never retired.
     """
+    if ledger and spark.catalog.tableExists(ledger):
+        files = files.join(spark.table(ledger).select("path"), "path", "left_anti")
     recs = spool_records(files)
     prefix_map = F.create_map(*[x for p, t in targets.items() for x in (F.lit(p), F.lit(t))])
     resolved = recs.where(~F.col("corrupt")).select(
@@ -193,8 +217,7 @@ def replay_spool(spark: SparkSession, files: DataFrame, targets: dict[str, str],
     todo = parts[0]
     for p in parts[1:]:
         todo = todo.unionByName(p)
-    require_checkpoint_dir(spark)
-    todo = todo.checkpoint(eager=True)
+    todo = kept(todo)
     for table in sorted(set(targets.values())):
         schema = spark.table(table).schema
         decoded = F.from_json(F.col("record"), schema)
@@ -206,7 +229,7 @@ def replay_spool(spark: SparkSession, files: DataFrame, targets: dict[str, str],
     if ledger:
         committed = _committed_paths(spark, recs, targets, default_inst)
         committed.write.mode("append").saveAsTable(ledger)
-    return todo.select("table_name", *CYCLE_KEY, "ts", "path")
+    return todo.select(F.substring_index("table_name", ".", -1).alias("table_name"), *CYCLE_KEY, "ts", "path")
 
 
 def _committed_paths(spark, recs: DataFrame, targets: dict[str, str],

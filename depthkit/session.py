@@ -7,7 +7,7 @@ example a cluster's `spark.checkpoint.dir`) are left alone.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -56,3 +56,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         import tempfile
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     return require_checkpoint_dir(spark)
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """The rows of `df`, computed once and written to the checkpoint folder.
+
+    Later uses read the files, also when an executor is lost. Spark removes them when nothing
+    refers to them any more, if `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -1,11 +1,11 @@
 """Polling the exchange for the four feeds of many instruments.
 
-`poll_cycle` fans the requests of one poll cycle out over executors with
-`mapInPandas`: Spark partitions the request rows (one per instrument and feed)
-and each task fetches its share, so a cycle over thousands of instruments is
-not limited by one machine. The output has the layout of the `responses` table
-and is meant to be appended to the landing folder that the batch and streaming
-jobs read. A fetch is not retried; a transport failure becomes a row with a
+`poll_cycle` deals the requests of one poll cycle (one per instrument and feed)
+out over the executors, where each task has several in flight, so a cycle over
+thousands of instruments is not limited by one machine. `land_cycle` writes the
+answers, in the layout of the `responses` table, to the landing folder that the
+batch and streaming jobs read. A polled DataFrame fetches again whenever it is
+used again, so work from the landed rows. A fetch is not retried; a transport failure becomes a row with a
 null status and the error text, so no attempt is lost.
 
 The transport is injected: `http_transport(base_url)` for a live exchange, or
@@ -20,6 +20,7 @@ import sys
 import time
 import zlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -68,38 +69,43 @@ def _fetch_id(when: dt.datetime, inst_id: str, feed: str) -> int:
 
 
 def poll_cycle(requests: DataFrame, transport: Transport, cycle_ts: dt.datetime,
-               feeds=FEED_REQUESTS) -> DataFrame:
+               feeds=FEED_REQUESTS, tasks: int | None = None, in_flight: int = 4) -> DataFrame:
     """Fetch every feed of every instrument in `requests` (column inst_id, plus any
-    columns the transport reads) for the cycle starting at `cycle_ts`."""
+    columns the transport reads) for the cycle starting at `cycle_ts`.
+
+    `tasks` share the requests (by default twice the cluster's cores), each with
+    `in_flight` at a time."""
     cycle_ts = cycle_ts.astimezone(dt.timezone.utc)
     extra = [c for c in requests.columns if c != "inst_id"]
     feed_rows = F.array(*[F.struct(F.lit(name).alias("feed"), F.lit(path).alias("path"))
                           for name, path, _ in feeds])
     params = {name: p for name, _, p in feeds}
-    work = requests.select("inst_id", *extra, F.inline(feed_rows))
+    tasks = tasks or 2 * requests.sparkSession.sparkContext.defaultParallelism
+    work = requests.select("inst_id", *extra, F.inline(feed_rows)).repartition(tasks, "inst_id", "feed")
+
+    def fetch(rec: dict) -> dict:
+        status, body, error = transport(dict(rec, params=params[rec["feed"]]))
+        done = dt.datetime.now(dt.timezone.utc)
+        return {"fetch_id": _fetch_id(done, rec["inst_id"], rec["feed"]), "inst_id": rec["inst_id"],
+                "cycle_ts": cycle_ts, "feed": rec["feed"], "fetched_at": done, "http_status": status,
+                "body": body, "error": error, "landed_at": done}
 
     def fetch_all(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                request = dict(rec, params=params[rec["feed"]])
-                status, body, error = transport(request)
-                done = dt.datetime.now(dt.timezone.utc)
-                out.append({"fetch_id": _fetch_id(done, rec["inst_id"], rec["feed"]),
-                            "inst_id": rec["inst_id"], "cycle_ts": cycle_ts,
-                            "feed": rec["feed"], "fetched_at": done,
-                            "http_status": status, "body": body, "error": error,
-                            "landed_at": done})
-            frame = pd.DataFrame(out, columns=RESPONSES.fieldNames())
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                frame = pd.DataFrame(pool.map(fetch, pdf.to_dict("records")), columns=RESPONSES.fieldNames())
+                frame["http_status"] = frame["http_status"].astype("Int32")
+                yield frame
 
     return work.mapInPandas(fetch_all, RESPONSES)
 
 
-def land(responses: DataFrame, landing_dir: str) -> None:
-    """Append polled responses to the landing folder as one new file set."""
-    responses.write.mode("append").parquet(landing_dir)
+def land_cycle(requests: DataFrame, transport: Transport, cycle_ts: dt.datetime, landing_dir: str,
+               **options) -> DataFrame:
+    """Poll one cycle, append its responses to the landing folder, and return them as landed."""
+    poll_cycle(requests, transport, cycle_ts, **options).write.mode("append").parquet(landing_dir)
+    return (requests.sparkSession.read.schema(RESPONSES).parquet(landing_dir)
+            .where(F.col("cycle_ts") == F.lit(cycle_ts.astimezone(dt.timezone.utc))))
 
 
 def next_cycle_start(now: float | None = None, period_s: int = 60) -> dt.datetime:

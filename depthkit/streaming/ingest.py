@@ -7,15 +7,15 @@ per micro-batch (`foreachBatch`):
 2. takes the cycles the batch touched and re-derives them from every landed row
    of their dates (feeds of one cycle may land in different batches, days
    apart, be re-delivered or be answered again);
-3. writes, per touched cycle, its snapshot and depth rows as a new version under
-   `<table>/batch_id=<n>/`, with a tombstone when a cycle no longer qualifies,
-   and its rejects.
+3. writes, per touched cycle, its snapshot row, its depth row and its rejects as
+   a new version under `<table>/batch_id=<n>/`, with a tombstone when a cycle no
+   longer has any.
 
 Every folder of batch n is overwritten when batch n runs again, so a restart
 from the checkpoint never duplicates or loses a cycle. A table's current rows
 are the latest version of each cycle (`current_rows`). A failed table write is
-retried, then spooled under `spool/<table>/batch=<n>` and replayed as that
-batch's version when the stream next starts.
+retried, then spooled under `spool/<table>/batch=<n>` and replayed once, as that
+batch's version, when the stream next starts.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from depthkit import CYCLE_KEY, schemas
 from depthkit.functions.clock import utc_date
+from depthkit.operators.statistics import DEFAULT_FRACTION
 from depthkit.plans import core, quality, warehouse
 from depthkit.plans.core import BOOK_KEY, summarise
 
@@ -65,7 +66,6 @@ class CycleIngestion:
     root: str
     outputs: tuple[str, ...] = TABLES
     clustered: bool = True
-    max_records_per_file: int | None = None
     fail_writes: set = field(default_factory=set)
 
     def path(self, name: str) -> str:
@@ -78,10 +78,7 @@ class CycleIngestion:
         def write(rows: DataFrame) -> None:
             if name in self.fail_writes:
                 raise RuntimeError(f"write to {name} failed")
-            w = rows.write.mode("overwrite")
-            if self.max_records_per_file:
-                w = w.option("maxRecordsPerFile", str(self.max_records_per_file))
-            w.parquet(target)
+            rows.write.mode("overwrite").parquet(target)
 
         return warehouse.write_or_spool(df, write, self.path(f"spool/{name}"), batch_id,
                                         initial_delay=0.05)
@@ -110,11 +107,9 @@ class CycleIngestion:
                 snaps = core.snapshots_from(cycles.where("complete"))
                 self._write(self._versions(keys, snaps), "market_snapshot", batch_id)
             if "depth_summary" in self.outputs:
-                books = cycles.where("depth")
-                depth = summarise(books, BOOK_KEY, self.clustered, fraction=0.75)
+                depth = summarise(cycles, BOOK_KEY, self.clustered, DEFAULT_FRACTION, keep=F.col("depth"))
                 self._write(self._versions(keys, depth), "depth_summary", batch_id)
-            (quality.rejects(rows).write.mode("overwrite")
-             .parquet(f"{self.path('rejects')}/batch_id={batch_id}"))
+            self._write(self._versions(keys, quality.rejects(rows, cycles)), "rejects", batch_id)
         finally:
             cycles.unpersist()
 
@@ -126,10 +121,11 @@ class CycleIngestion:
     # -- start-up ------------------------------------------------------------------
     def replay_spool(self) -> None:
         """Write spooled batches back as their batch's version; keep a ledger."""
-        for name in self.outputs:
+        for name in (*self.outputs, "rejects"):
             spool = self.path(f"spool/{name}")
+            replayed = list_dir(self.spark, self.path(f"spool_ledger/{name}"))
             for entry in sorted(list_dir(self.spark, spool)):
-                if not entry.startswith("batch="):
+                if not entry.startswith("batch=") or entry in replayed:
                     continue
                 batch_id = int(entry.split("=", 1)[1])
                 schema = self._version_schema(name)
@@ -140,7 +136,8 @@ class CycleIngestion:
                     "overwrite").parquet(ledger)
 
     def _version_schema(self, name: str) -> StructType:
-        fields = (list(schemas.SNAPSHOT_FLAT.fields) if name == "market_snapshot" else
+        fields = (schemas.SNAPSHOT_FLAT.fields if name == "market_snapshot" else
+                  schemas.REJECTS_TABLE.fields if name == "rejects" else
                   schemas.KEY_FIELDS + schemas.STAMP_FIELDS + schemas.STAT_FIELDS
                   + (schemas.CLUSTER_FIELDS if self.clustered else []))
         return StructType(list(fields) + [StructField("_live", schemas.BOOL)])
@@ -154,12 +151,12 @@ class CycleIngestion:
 
     # -- reading -----------------------------------------------------------------
     def current_rows(self, name: str) -> DataFrame:
-        """The latest version of every cycle of table `name`, without tombstones."""
+        """The latest version of every cycle of table `name` (or "rejects"), without tombstones."""
         schema = StructType(list(self._version_schema(name).fields)
                             + [StructField("batch_id", LongType())])
         versions = (self.spark.read.schema(schema)
                     .option("basePath", self.path(name)).parquet(self.path(name)))
         latest = Window.partitionBy(*CYCLE_KEY).orderBy(F.col("batch_id").desc())
-        return (versions.withColumn("_rank", F.row_number().over(latest))
+        return (versions.withColumn("_rank", F.rank().over(latest))
                 .where((F.col("_rank") == 1) & F.col("_live"))
                 .drop("_rank", "_live", "batch_id"))

@@ -1,6 +1,7 @@
 """Polling one cycle on executors through an injected transport."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,21 @@ def test_polled_rows_feed_the_snapshot_job(spark):
     assert polled.where(F.col("feed") == "books_full").count() == 2
 
 
+def test_landing_fetches_each_request_once_in_several_tasks(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def counting(request):
+        (calls / f"{request['inst_id']}-{request['feed']}-{uuid.uuid4()}").touch()
+        return replay(request)
+
+    requests = spark.createDataFrame([(f"I{i}",) for i in range(40)], "inst_id string").coalesce(1)
+    landed = exchange.land_cycle(requests, counting, CYCLE, str(tmp_path / "landing"), tasks=6)
+    assert landed.count() == 160 and landed.select("fetch_id").distinct().count() == 160
+    assert len(list(calls.iterdir())) == 160
+    assert len(list((tmp_path / "landing").glob("part-*"))) > 3
+
+
 def test_next_cycle_start_is_on_a_period_boundary():
     start = exchange.next_cycle_start(now=1_700_000_030.5, period_s=60)
     assert start == dt.datetime.fromtimestamp(1_700_000_040, dt.timezone.utc)

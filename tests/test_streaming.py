@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from depthkit.plans import core
 from depthkit.streaming.ingest import CycleIngestion, response_stream
-from tests.test_snapshot import TICKER, body, one_cycle, responses_df
+from tests.test_snapshot import TICKER, TICKER_MS, body, one_cycle, responses_df
 
 BOOK = {"asks": [["1001", "2", "1"], ["1002", "1", "3"]],
         "bids": [["1000", "4", "2"], ["999", "1", "1"]], "ts": "123456000"}
@@ -12,7 +12,7 @@ BOOK = {"asks": [["1001", "2", "1"], ["1002", "1", "3"]],
 
 def _cycles():
     late = one_cycle(BOOK)
-    superseded = one_cycle(BOOK) + [("ticker", body([dict(TICKER, ts=123999999)]), 200)]
+    superseded = one_cycle(BOOK) + [("ticker", body([dict(TICKER, ts=TICKER_MS + 999)]), 200)]
     return [("AAA-USDT", 0, one_cycle(BOOK)), ("BBB-USDT", 0, late), ("CCC-USDT", 1, superseded)]
 
 
@@ -52,7 +52,7 @@ def test_stream_matches_batch_across_restarts(spark, tmp_path):
     _land(first, landing)
     _run(spark, ingest, landing, checkpoint)
     after_first = {r.inst_id: r.ts for r in ingest.current_rows("market_snapshot").collect()}
-    assert after_first == {"AAA-USDT": 123456789, "CCC-USDT": 123456789}
+    assert after_first == {"AAA-USDT": TICKER_MS, "CCC-USDT": TICKER_MS}
 
     # A new run from the same checkpoint picks up only the new file.
     _land(second, landing)
@@ -63,7 +63,7 @@ def test_stream_matches_batch_across_restarts(spark, tmp_path):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(
         map(tuple, want.select(*cols).collect()))
     assert {r.inst_id: r.ts for r in got.collect()} == {
-        "AAA-USDT": 123456789, "BBB-USDT": 123456789, "CCC-USDT": 123999999}
+        "AAA-USDT": TICKER_MS, "BBB-USDT": TICKER_MS, "CCC-USDT": TICKER_MS + 999}
 
 
 def test_redoing_a_batch_changes_nothing(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from depthkit.plans import warehouse
 from depthkit.session import ensure_checkpoint_dir
-from depthkit.sources.spool import read_spool_dir
+from depthkit.sources.spool import read_spool_dir, spool_records
 
 SCHEMA = StructType([StructField("inst_id", StringType()), StructField("cycle_ts", TimestampType()),
                      StructField("ts", LongType(), False, {"comment": "epoch milliseconds"}),
@@ -130,3 +130,23 @@ def test_spool_replay_appends_missing_cycles_once_and_retires_files(spark, db, t
     assert _keys(spark.table(table)) == [("A", 0, 1), ("B", 0, 2), ("C", 0, 3)]
     retired = {r.path.rsplit("/", 1)[-1] for r in spark.table(ledger).collect()}
     assert retired == {"snap_20260305_100000.json", "snap_20260305_100100.json"}
+
+
+def test_spool_texts_that_hold_one_json_value(spark):
+    # Damaged file contents, made up for the test.
+    texts = ['{"inst_id": "A", "ts": 5}', "[]", '[{"ts": "7"}, {"inst_id": "B"}]', '{"ts": 1} trailing', "[1", "NaN", '"text"', "",
+             '\n [\n {"ts": 2}\n]\n', '{"ts": NaN}']
+    files = spark.createDataFrame([(f"{i}", "snap", t) for i, t in enumerate(texts)], "path string, prefix string, text string")
+    found = sorted((r.path, r.pos, r.inst_id, r.ts, r.corrupt) for r in spool_records(files).collect() if not r.corrupt)
+    assert found == [("0", 0, "A", 5, False), ("2", 0, None, 7, False), ("2", 1, "B", None, False), ("8", 0, None, 2, False)]
+    assert sorted(r.path for r in spool_records(files).where("corrupt").collect()) == ["3", "4", "5", "6", "7", "9"]
+
+
+def test_compaction_keeps_the_fullest_row_of_each_cycle(spark, db):
+    table = f"{db}.snap"
+    rows = [("A", 0, 1, None, 1.0), ("A", 0, 2, "2026-03-05", 2.0), ("A", 0, 3, None, None), ("B", 0, 1, None, None), ("C", 0, 4, None, 1.0),
+            ("C", 0, 5, None, 3.0)]
+    warehouse.append_rows(spark, _rows(spark, rows), table)
+    done = warehouse.compact(spark, table, ["date", "v"])
+    assert sorted((r.inst_id, r.ts, r.n_filled, r.n_rows) for r in done.collect()) == [("A", 2, 2, 3), ("B", 1, 0, 1), ("C", 5, 1, 2)]
+    assert sorted((r.inst_id, r.ts, r.v) for r in spark.table(table).collect()) == [("A", 2, 2.0), ("B", 1, None), ("C", 5, 3.0)]
