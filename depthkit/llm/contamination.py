@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthkit.llm.tables import kept, small_if_counted
+from depthkit.llm.tables import small_if_counted
 from depthkit.llm.words import run_hashes, slices, word_hashes
+from depthkit.session import kept
 
 #: Word positions that each seed compares; it ignores those between. So a seed can hit although
 #: every third, fourth or fifth word differs.

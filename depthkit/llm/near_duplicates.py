@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthkit.llm.tables import kept
+from depthkit.session import kept
 from depthkit.llm.words import mixed, run_hashes, slices, word_hashes
 
 #: Words of a shingle; bands of a signature and coordinates in each. Two documents with similarity s
 #: share a band with probability 1 - (1 - s ** ROWS) ** BANDS: 0.998 at 0.8, 0.01 at 0.3.
 SHINGLE, BANDS, ROWS = 5, 20, 6
 #: Documents of a bucket that all others are compared with.
-LEADERS = 4
+LEADERS = 12
 
 
 def shingle_units(column: pa.Array, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:

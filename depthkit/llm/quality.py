@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthkit.llm.tables import kept, small_if_counted
+from depthkit.llm.tables import small_if_counted
+from depthkit.session import kept
 
 WHITE = r"[\x20\x09-\x0D]"
 #: Words of a run that counts as repeated.

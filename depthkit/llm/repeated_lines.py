@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from depthkit.llm.tables import kept, small_if_counted
+from depthkit.llm.tables import small_if_counted
 from depthkit.llm.words import mixed
+from depthkit.session import kept
 
 #: Lines that a shard of the index holds, about, and lines that one task looks up in a copy of it.
 SHARD_LINES, LOOKUPS = 1 << 16, 1 << 18

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthkit.llm.tables import BROADCAST_ROWS, kept
+from depthkit.llm.tables import BROADCAST_ROWS
+from depthkit.session import kept
 
 #: Equal texts share a cell. There are so many cells that one holds few groups, or a tiny share of all.
 CELL_BITS = 17

@@ -1,15 +1,10 @@
-"""Small helpers the operators share: reading a table, and keeping a result for several uses."""
+"""Reading tables, and joining small ones, for all operators of this package."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthkit.session import ensure_checkpoint_dir
-
 #: Rows up to which a table of keys and a few numbers is sent to every executor (some tens of MB).
 BROADCAST_ROWS = 500_000
 
@@ -18,25 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def kept(df: DataFrame) -> DataFrame:
-    """The rows of `df`, computed once and written to the shared checkpoint folder.
-
-    Later uses read the files, also when an executor is lost. Spark removes them when nothing
-    refers to them any more, if `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def small_if_counted(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """Marks a kept table for broadcast if it has few rows; else Spark joins it by a shuffle."""
+    """Marks a table, best a computed one, for broadcast if it has few rows; else Spark joins it by a shuffle."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
-
-
-def by_batch(step: Callable[[pa.RecordBatch], pa.RecordBatch]
-             ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function for `mapInArrow` that turns each batch into one batch."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield step(batch)
-    return run
