@@ -38,6 +38,25 @@ def least_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
+def even_cuts(capacity: int, ends: np.ndarray, shards: int) -> np.ndarray:
+    """Cuts within a feasible capacity, each as near to an even share of what is left as it allows.
+
+    Filling every shard to the brim would leave the last one short.
+    """
+    edges, fits = np.append(0, ends), [len(ends)]  # fits[k]: the first group from which k shards hold the rest
+    for _ in range(shards - 1):
+        fits.append(int(np.searchsorted(edges, edges[fits[-1]] - capacity)))
+    cuts = [0]
+    for left in range(shards - 1, 0, -1):
+        filled = edges[cuts[-1]]
+        share = filled + (edges[-1] - filled) / (left + 1)
+        near = int(np.searchsorted(edges, share))
+        near -= near > 0 and share - edges[near - 1] < edges[near] - share
+        full = int(np.searchsorted(edges, filled + capacity, side="right")) - 1
+        cuts.append(min(max(near, fits[left]), full))
+    return np.array([*cuts[1:], len(ends)])
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 40, overhead: int = 16, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Each document's `shard` (0 to shards - 1) and `slot`, gapless from 0 in its shard.
@@ -60,7 +79,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, overhead: int = 16, id_col
     if cells.empty:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     sizes = cells["size"].to_numpy()
-    cuts = cuts_at(least_capacity(sizes, shards), np.cumsum(sizes), shards)
+    cuts = even_cuts(least_capacity(sizes, shards), np.cumsum(sizes), shards)
     shard = np.searchsorted(cuts, np.arange(len(cells)), side="right")
     placed = docs.sparkSession.createDataFrame(pa.table({
         "cell": pa.array(cells["cell"], pa.int32()), "shard": pa.array(shard, pa.int32())}))

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 
-from depthkit.llm.sharding import cuts_at, least_capacity, shard_by_bytes
+from depthkit.llm.sharding import cuts_at, even_cuts, least_capacity, shard_by_bytes
 
 
 def test_capacity_is_the_least_over_all_cuts():
@@ -16,6 +16,16 @@ def test_capacity_is_the_least_over_all_cuts():
         assert cuts_at(best - 1, np.cumsum(sizes), shards) is None
 
 
+def test_even_cuts_keep_to_the_capacity():
+    draw = np.random.default_rng(13)
+    for _ in range(300):
+        sizes, shards = draw.integers(1, 40, draw.integers(1, 60)) ** 2, int(draw.integers(1, 12))
+        capacity, ends = least_capacity(sizes, shards), np.cumsum(sizes)
+        cuts = even_cuts(capacity, ends, shards)
+        filled = np.diff(np.append(0, ends)[np.append(0, cuts)])
+        assert len(cuts) == shards and cuts[-1] == len(sizes) and (filled >= 0).all() and filled.max() <= capacity
+
+
 def test_slots_are_gapless_and_equal_texts_share_a_shard(documents):
     rows = [(i, f"text {i % 70} é" * (i % 9)) for i in range(400)] + [(500, None), (501, ""), (502, "x"), (502, "x")]
     out = shard_by_bytes(documents(rows), shards=7).collect()
