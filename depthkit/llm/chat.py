@@ -68,7 +68,7 @@ def read_back(rendered: DataFrame) -> DataFrame:
     """The turns that `formatted` holds, and `learned`: all text under the loss mask, without escapes."""
     def turn(part: Column) -> Column:
         role_and_text = F.split(part, F.lit(r"<\|text\|>"))
-        return F.struct(unescaped(F.get(role_and_text, F.lit(0))).alias("role"), unescaped(F.get(role_and_text, F.lit(1))).alias("text"))
+        return F.struct(*(unescaped(F.get(role_and_text, F.lit(i))).alias(name) for i, name in enumerate(("role", "text"))))
 
     parts = F.split(F.col("formatted"), r"(?:<\|end\|>\n)?<\|start\|>|<\|end\|>\n$")
     return rendered.select(

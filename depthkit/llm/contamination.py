@@ -105,5 +105,5 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     texts = items.select(F.col("id").alias("item_id"), F.coalesce("text", F.lit("")).alias("item_text"))
     return (docs.join(shifts, "id").join(texts, "item_id").select("id", "text", "item_id", "item_text", "shifts")
             .mapInArrow(overlaps, f"doc_id {id_kind}, item_id {item_kind}, first_word long, n_words long, n_equal long")
-            .groupBy("doc_id", "item_id").agg(F.max_by(F.struct("first_word", "n_words", "n_equal"), F.struct("n_equal", "n_words", "first_word")).alias("best"))
-            .select("doc_id", "item_id", "best.*"))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", "n_words", "first_word")).alias("best"))
+            .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.n_equal"))

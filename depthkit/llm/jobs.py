@@ -82,4 +82,5 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     certain = F.filter("spans", lambda s: s["certain"])
     counts = [count_of(kind) for kind in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthkit.session import kept
 from depthkit.llm.words import mixed, run_hashes, slices, word_hashes
+from depthkit.session import kept
 
 #: Words of a shingle; bands of a signature and coordinates in each. Two documents with similarity s
 #: share a band with probability 1 - (1 - s ** ROWS) ** BANDS: 0.998 at 0.8, 0.01 at 0.3.
@@ -135,24 +135,30 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     are one shingle. Repeated rows give a row each. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    prints = kept(texts.mapInArrow(signatures, f"doc_id {docs.schema[id_col].dataType.simpleString()}, content long, bands array<long>"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    prints = kept(texts.mapInArrow(signatures, f"doc_id {kind}, content long, bands array<long>"))
     firsts = prints.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
     members = kept(prints.join(firsts, ["content", "doc_id"], "left_semi").dropDuplicates(["content"])
                    .select("doc_id", F.explode("bands").alias("band")))
+    met = members.groupBy("band").count().where("count > 1").select("band")
+    members = kept(members.join(met, "band", "left_semi"))  # most buckets hold one document
 
     orders = [F.min(F.struct(F.xxhash64("doc_id", F.lit(i)).alias("order"), F.col("doc_id"))).alias(f"leader{i}")
               for i in range(LEADERS)]
-    leaders = members.groupBy("band").agg(F.count("*").alias("n"), *orders).where("n > 1")
+    leaders = members.groupBy("band").agg(*orders)
     pairs = kept(members.join(leaders, "band")
-                 .select("doc_id", F.explode(F.array_distinct(F.array(*(f"leader{i}.doc_id" for i in range(LEADERS))))).alias("leader"))
-                 .where("doc_id <> leader").select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
+                 .select("doc_id", F.explode(F.array_distinct(
+                     F.array(*(f"leader{i}.doc_id" for i in range(LEADERS))))).alias("leader"))
+                 .where("doc_id <> leader")
+                 .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
                  .distinct())
 
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = (texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .mapInArrow(unit_sets, f"doc_id {docs.schema[id_col].dataType.simpleString()}, units array<int>"))
+            .mapInArrow(unit_sets, f"doc_id {kind}, units array<int>"))
     shared = F.size(F.array_intersect("x.units", "y.units"))
-    links = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id")).join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
+    links = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
+             .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
              .select("a", "b", shared.alias("shared"), (F.size("x.units") + F.size("y.units")).alias("total"))
              .where(F.col("shared") >= similarity * (F.col("total") - F.col("shared"))))
 

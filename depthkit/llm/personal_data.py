@@ -77,7 +77,7 @@ def with_votes(spans: DataFrame) -> DataFrame:
         card=F.length(digits).between(12, 19) & F.call_function("luhn_check", digits), secret=F.lit(False)) == 1)
     return spans.withColumns({
         "by_format": F.when(F.col("kind") == KINDS.index("secret"), span.rlike(
-            "^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|(AKIA|ghp_|sk-|xox).+)$").cast("int")).otherwise(F.col("valid").cast("int")),
+            "^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|(AKIA|ghp_|sk-|xox).+)$")).otherwise(F.col("valid")).cast("int"),
         "by_cue": F.when(cue == 1, 1).when(F.col("kind") == KINDS.index("secret"), 0).otherwise(-1),
         "by_names": by_kind(email=span.rlike(DOMAINS), ip=~span.rlike(NETWORKS), card=digits.rlike(ISSUERS),
                             phone=span.rlike(COUNTRIES), secret=~span.rlike("[A-Za-z]{6}|[/_-].*[/_-]")),

@@ -68,8 +68,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A document fails outright with under 20 words, or with over 30 % of its words in repeated runs.
     Else it may break softer rules: on symbols, repeated lines and word length. It is rejected if it
-    breaks two of them, or one while its host is a bad one. Three times the symbols break two. A document that breaks none is kept,
-    whatever its host. Null text counts as empty, and documents without a host share one. Repeated
+    breaks two of them, or one while its host is a bad one. Three times the symbols break two. A
+    document that breaks none is kept, whatever its host. Null text counts as empty, and documents without a host share one. Repeated
     rows give a row each, and other columns are ignored.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
