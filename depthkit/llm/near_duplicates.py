@@ -15,8 +15,10 @@ from depthkit.session import kept
 #: Words of a shingle; bands of a signature and coordinates in each. Two documents with similarity s
 #: share a band with probability 1 - (1 - s ** ROWS) ** BANDS: 0.998 at 0.8, 0.01 at 0.3.
 SHINGLE, BANDS, ROWS = 5, 20, 6
-#: Documents of a bucket that all others are compared with.
+#: Documents of a bucket, at most, that all others are compared with first.
 LEADERS = 12
+#: Documents with a common shingle that one task compares with as many others.
+BLOCK = 2000
 
 
 def shingle_units(column: pa.Array, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +122,53 @@ def connected(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose whole sets of units reach the similarity."""
+    shared = F.size(F.array_intersect("x.units", "y.units"))
+    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
+            .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
+            .select("a", "b", shared.alias("shared"), (F.size("x.units") + F.size("y.units")).alias("total"))
+            .where(F.col("shared") >= similarity * (F.col("total") - F.col("shared"))).select("a", "b"))
+
+
+def pairs_between_classes(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of documents with different `root` that can reach the similarity.
+
+    An exact set-similarity join. All units are put in one order: first those of a single class, which
+    no wanted pair shares, then the others from rare to common. `rest` is how many units of a document
+    stand from a place on. The first common unit of a similar pair has enough of both documents'
+    units after it, so only the first units of each document are joined. Pages of one template
+    share the last ones, and don't meet. A unit's documents are compared in blocks, and those of
+    its largest class never with one another.
+    """
+    members = sets.groupBy("root").agg(F.count("*").alias("members"))
+    units = sets.join(members, "root").select(
+        "doc_id", "root", "members", F.size("units").alias("n"), F.explode("units").alias("unit"))
+    met = (units.groupBy("unit").agg(F.count("*").alias("docs"), F.max_by("root", "members").alias("main"),
+                                     F.min("root").alias("low"), F.max("root").alias("high"))
+           .where("low <> high").select("unit", "docs", "main"))
+    first = F.greatest(F.size("listed") - F.ceil(similarity * F.col("n") - 1e-6) + 1, F.lit(0)).cast("int")
+    places = kept(units.join(met, "unit").groupBy("doc_id", "root", "n")
+                  .agg(F.array_sort(F.collect_list(F.struct("docs", "unit", (F.col("root") == F.col("main")).alias("main"))))
+                       .alias("listed"))
+                  .select("doc_id", "root", "n", F.size("listed").alias("all"), F.posexplode(F.slice("listed", F.lit(1), first)))
+                  .select("doc_id", "root", "n", (F.col("all") - F.col("pos")).alias("rest"), "col.*"))
+
+    blocks = F.ceil(F.col("docs") / BLOCK)
+    own, each = F.pmod(F.xxhash64("doc_id"), blocks), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    shorter = (places.where(F.col("rest") >= 2 * similarity / (1 + similarity) * F.col("n") - 1e-6)
+               .select("unit", "main", F.struct("n", "doc_id", "root", "rest").alias("x"), own.alias("x_block"), each.alias("y_block"))
+               .withColumn("y_main", F.explode(F.when(F.col("main"), F.array(F.lit(False)))
+                                               .otherwise(F.array(F.lit(False), F.lit(True))))).drop("main"))
+    longer = places.select("unit", F.col("main").alias("y_main"), F.struct("n", "doc_id", "root", "rest").alias("y"),
+                           own.alias("y_block"), each.alias("x_block"))
+    needed = similarity / (1 + similarity) * (F.col("x.n") + F.col("y.n")) - 1e-6
+    return (shorter.join(longer, ["unit", "x_block", "y_block", "y_main"])
+            .where((F.col("x.root") != F.col("y.root")) & (F.least("x.rest", "y.rest") >= needed)
+                   & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id")))
+            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """The class of each document: `class_id` is the least id of the documents it is linked with.
@@ -128,8 +177,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     least `similarity`; a shingle weighs as often as it occurs. Classes are the chains of links.
     Documents that share a signature band are candidates, and each link is checked on the whole
     shingle sets. Texts with equal content go into one class at once and count as one from there.
-    In a band's bucket every document is compared with LEADERS others, the same for all, so the work
-    stays in proportion to the bucket.
+    In a band's bucket every document is first compared with up to LEADERS others, the same for all,
+    which joins most copies. Where documents of a bucket were not compared and are in different
+    classes still, an exact join over their shingles finds all links that are left.
 
     Null text counts as empty. Texts without words are equal to one another. Texts under five words
     are one shingle. Repeated rows give a row each. Other columns are ignored.
@@ -145,24 +195,31 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
 
     orders = [F.min(F.struct(F.xxhash64("doc_id", F.lit(i)).alias("order"), F.col("doc_id"))).alias(f"leader{i}")
               for i in range(LEADERS)]
-    leaders = members.groupBy("band").agg(*orders)
+    leaders = kept(members.groupBy("band").agg(F.count("*").alias("n"), *orders).select(
+        "band", "n", F.array_distinct(F.array(*(f"leader{i}.doc_id" for i in range(LEADERS)))).alias("leaders")))
     pairs = kept(members.join(leaders, "band")
-                 .select("doc_id", F.explode(F.array_distinct(
-                     F.array(*(f"leader{i}.doc_id" for i in range(LEADERS))))).alias("leader"))
+                 .select("doc_id", F.explode("leaders").alias("leader"))
                  .where("doc_id <> leader")
                  .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
                  .distinct())
 
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return (texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                .mapInArrow(unit_sets, f"doc_id {kind}, units array<int>"))
+
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = (texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .mapInArrow(unit_sets, f"doc_id {kind}, units array<int>"))
-    shared = F.size(F.array_intersect("x.units", "y.units"))
-    links = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
-             .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
-             .select("a", "b", shared.alias("shared"), (F.size("x.units") + F.size("y.units")).alias("total"))
-             .where(F.col("shared") >= similarity * (F.col("total") - F.col("shared"))))
+    roots = connected(linked(pairs, sets_of(needed), similarity))
+
+    unchecked = leaders.where(F.col("n") - F.size("leaders") > 1).select("band")
+    rest = (members.join(unchecked, "band", "left_semi").join(roots, F.col("doc_id") == F.col("node"), "left")
+            .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+    apart = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rest = kept(rest.join(apart, "band", "left_semi").select("doc_id", "root").distinct())
+    if not rest.isEmpty():
+        sets = kept(sets_of(rest).join(rest, "doc_id").select("doc_id", "root", F.array_distinct("units").alias("units")))
+        more = linked(pairs_between_classes(sets, similarity), sets, similarity)
+        roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
-    roots = connected(links.select("a", "b"))
     classes = firsts.join(roots, firsts["doc_id"] == roots["node"], "left").select(
         "content", F.coalesce("root", "doc_id").alias("class_id"))
     return prints.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id")

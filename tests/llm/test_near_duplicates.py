@@ -4,7 +4,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from depthkit.llm.near_duplicates import connected, dart_minhash, near_duplicate_classes, shingle_units
+from depthkit.llm import near_duplicates
+from depthkit.llm.near_duplicates import (
+    connected, dart_minhash, linked, near_duplicate_classes, pairs_between_classes, shingle_units)
 
 
 def similarity(a, b):
@@ -64,6 +66,31 @@ def test_classes_match_a_comparison_of_all_pairs(documents):
     assert found == {doc_id: root(doc_id) for doc_id, _ in rows}
 
 
+def test_pairs_among_hundreds_of_pages_of_one_template(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    draw, rows = random.Random(8), []
+    template = prose(draw, 200)
+    for pair in range(200):
+        common = f"{template} {' '.join(f'p{pair}x{i}' for i in range(12))}"
+        rows += [(2 * pair + i, f"{common} {' '.join(f'o{pair}x{i}x{j}' for j in range(22))}") for i in range(2)]
+    assert similarity(rows[0][1], rows[1][1]) > 0.8 > similarity(rows[0][1], rows[2][1]) > 0.7
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(rows)).collect()}
+    assert found == {doc_id: doc_id // 2 * 2 for doc_id, _ in rows}
+
+
+def test_join_between_classes_finds_every_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    draw, rows = random.Random(12), []
+    for i in range(120):
+        units = [u for u in range(40 + draw.randrange(8)) if draw.random() > 0.1] + [1000 + draw.randrange(60) for _ in range(3)]
+        rows.append((i, draw.choice([0, 0, 0, i]), sorted(set(units))))
+    near = {(a, b) for a, root, x in rows for b, other, y in rows
+            if a > b and root != other and len(set(x) & set(y)) >= 0.8 * len(set(x) | set(y))}
+    sets = spark.createDataFrame(rows, "doc_id long, root long, units array<int>")
+    pairs = pairs_between_classes(sets, 0.8)
+    assert near and {(r.a, r.b) for r in linked(pairs, sets, 0.8).collect()} == near
+
+
 def test_repeated_rows_and_empty_table(documents):
     out = near_duplicate_classes(documents([(3, "a b c"), (3, "a b c"), (5, "a b c")])).collect()
     assert sorted((r.doc_id, r.class_id) for r in out) == [(3, 3), (3, 3), (5, 3)]
