@@ -1,4 +1,4 @@
-"""Finds licence notices: set phrases, and sentences that contain most words of a known notice."""
+"""Finds licence notices: set phrases, and sentences that contain most words of a known notice, also wrapped ones."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WITHIN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
+#: Where a sentence ends: at a blank line, or at white space after a full stop.
+SENTENCE_END = r"\n\s*\n|[.!?;]+\s+"
+
 #: Phrases whose words prove a licence where they stand together.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -44,6 +47,18 @@ def phrase_places(text: Column, n_words: Column, phrase: str) -> Column:
         (n_words - F.size(words_of(F.element_at(parts, -1))) - len(words)).cast("long").alias("last")))
 
 
+def most_common(sentence: Column, notice: Column, span: Column) -> Column:
+    """The most words of a notice that stand in one line of a sentence, or in `span` words running over its line ends."""
+    def common(words: Column) -> Column:
+        return F.size(F.array_intersect(words, notice))
+
+    lines = F.array_max(F.transform(F.split(sentence, "\n"), lambda line: common(words_of(line))))
+    words = words_of(sentence)
+    starts = F.filter(F.transform(words, lambda word, i: F.when(F.array_contains(notice, word), i + 1)), lambda i: i.isNotNull())
+    runs = F.array_max(F.transform(starts, lambda i: common(F.slice(words, i, span))))
+    return F.when(sentence.contains("\n"), F.greatest(lines, runs)).otherwise(lines)
+
+
 def matching_notices(texts: DataFrame, notices: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
     """Each text (`doc_id`) and label where a sentence holds `threshold` of the words of a notice or more.
 
@@ -52,6 +67,10 @@ def matching_notices(texts: DataFrame, notices: Mapping[str, Sequence[str]], thr
     Only sentences with such a word are joined. Those that are too short are left out, and so are
     pairs whose first common word has too few of the sentence's words after it, before the sets are
     compared. The notices are a setting, so what is held of them is small.
+
+    Sentences end at blank lines and after full stops, not at line ends, since notices are usually
+    wrapped. The words must stand in one line, or within twice the notice's length across lines;
+    else a long list or table would hold the words of a notice by chance.
     """
     vocabulary = sorted({word for texts_ in notices.values() for text in texts_ for word in text.split()})
     lower = F.lower("text")
@@ -66,18 +85,20 @@ def matching_notices(texts: DataFrame, notices: Mapping[str, Sequence[str]], thr
         for sentence in sentences:
             words = sorted(set(sentence.split()), key=ordered.index)
             needed = math.ceil(threshold * len(words) - 1e-9)
-            wanted += [(word, label, words, needed) for word in words[: len(words) - needed + 1]]
+            span = 2 * len(sentence.split())
+            wanted += [(word, label, words, needed, span) for word in words[: len(words) - needed + 1]]
     notice_words = F.broadcast(texts.sparkSession.createDataFrame(
-        wanted, "word string, label string, notice array<string>, needed int"))
+        wanted, "word string, label string, notice array<string>, needed int, span int"))
 
     rare = "|".join(sorted({row[0] for row in wanted}))
     common = F.size(F.array_intersect("words", "notice"))
+    most = F.when(common >= F.col("needed"), most_common(F.col("sentence"), F.col("notice"), F.col("span")))
     return (texts.where(F.col("text").rlike(f"(?i)(?<!{WITHIN})({rare})(?!{WITHIN})"))
-            .select("doc_id", F.explode(F.split(lower, r"\n|[.!?;]+\s+")).alias("sentence"))
-            .select("doc_id", F.array_intersect(F.lit(ordered), words_of(F.col("sentence"))).alias("words"))
-            .select("doc_id", "words", F.posexplode("words").alias("place", "word")).join(notice_words, "word")
+            .select("doc_id", F.explode(F.split(lower, SENTENCE_END)).alias("sentence"))
+            .select("doc_id", "sentence", F.array_intersect(F.lit(ordered), words_of(F.col("sentence"))).alias("words"))
+            .select("doc_id", "sentence", "words", F.posexplode("words").alias("place", "word")).join(notice_words, "word")
             .where(F.size("words") - F.col("place") >= F.col("needed"))
-            .select("doc_id", "label", common.alias("common"), "needed", F.size("notice").alias("all"))
+            .select("doc_id", "label", most.alias("common"), "needed", F.size("notice").alias("all"))
             .where("common >= needed").groupBy("doc_id", "label").agg(F.max(F.col("common") / F.col("all")).alias("share")))
 
 

@@ -12,11 +12,14 @@ def expected(text):
     starts = sorted(i for i, _ in places)
     base = {label for _, label in places}
     share = {label: 0.0 for label in NOTICES}
-    for sentence in re.split(r"\n|[.!?;]+\s+", text):
-        block = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", sentence))
+    for sentence in re.split(r"\n\s*\n|[.!?;]+\s+", text):
+        lines = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line) for line in sentence.split("\n")]
+        running = sum(lines, [])
         for label, notices in NOTICES.items():
             for notice in notices:
-                share[label] = max(share[label], len(block & set(notice.split())) / len(set(notice.split())))
+                span = 2 * len(notice.split())
+                for block in lines + [running[i:i + span] for i in range(len(running))]:
+                    share[label] = max(share[label], len(set(block) & set(notice.split())) / len(set(notice.split())))
     found = {label for label, s in share.items() if s >= 0.8}
     score = 1.0 if places else max((share[x] for x in found), default=0.0)
     return (len(words), len(places), starts[0] if starts else None, starts[-1] if starts else None,
@@ -42,5 +45,22 @@ def test_same_as_comparing_every_sentence_with_every_notice(documents):
         assert found == expected(texts[r.doc_id] or ""), texts[r.doc_id]
 
 
+def test_usual_headers_in_their_usual_wrapping(documents):
+    headers = {
+        "bsd": """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:""",
+        "gpl-3": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or""",
+        "mpl-2": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this""",
+        "": """Redistribution and use in source and binary forms, with or without
+
+modification, are permitted""",
+    }
+    out = find_licenses(documents(list(enumerate(headers.values())))).collect()
+    assert {r.doc_id: r.labels for r in out} == {i: [x] if x else [] for i, x in enumerate(headers)}
+
+
 def test_empty_table(documents):
     assert find_licenses(documents([])).count() == 0
