@@ -1,7 +1,9 @@
 import random
 import re
 
-from depthkit.llm.personal_data import find_personal_data, reliabilities
+from pyspark.sql import functions as F
+
+from depthkit.llm.personal_data import candidates, find_personal_data, likely, reliabilities
 
 
 def luhn(digits):
@@ -50,6 +52,33 @@ def test_secrets_are_told_from_other_long_words(documents):
         assert [s.kind for s in found] == (["secret"] if i < 60 else ["email"] if i < 100 else [])
 
 
+def test_wider_candidates_are_judged_right_on_held_out_texts(documents):
+    # All names and numbers here are made up for the test.
+    def texts(seed):
+        draw, rows = random.Random(seed), []
+        n = lambda size: "".join(draw.choice("23456789") for _ in range(size))
+        for _ in range(50):
+            rows += [(f"{draw.choice(['Call', 'phone:', 'call me at'])} ({n(3)}) {n(3)}-{n(4)} today", True),
+                     (f"Tel. 0{n(3)} {n(3)}{n(4)}, or later", True), (f"order {n(10)} was sent", False), (f"made 20{n(2)}-{n(3)}-{n(3)} units", False),
+                     (f"{draw.choice(['Dear', 'Contact', 'and then'])} {draw.choice(['Anna', 'Peter', 'Maria'])} {draw.choice(['Smith', 'Weber', 'Rossi'])} wrote", True),
+                     (f"near {draw.choice(['Virginia', 'Georgia', 'Paris'])} {draw.choice(['Beach', 'State', 'Station'])} again", False)]
+        return rows
+    def spans_of(rows):
+        docs = documents([(i, text) for i, (text, _) in enumerate(rows)])
+        return candidates(docs.select("doc_id", "text", F.col("doc_id").alias("row")))
+    held_out = texts(14)
+    found = {r.doc_id for r in spans_of(held_out).where(likely(spans_of(texts(13)))).collect()}
+    right = [(i in found) == personal for i, (_, personal) in enumerate(held_out)]
+    assert sum(right) / len(right) > 0.95, [held_out[i] for i, r in enumerate(right) if not r][:9]
+
+
+def test_national_numbers_and_names_are_reported(documents):
+    # Made-up people and numbers for the test.
+    found = spans(documents, ["Call (555) 123-4567 now", "Dear Anna Smith, hello", "phone +49 (555) 123-4567"])
+    assert [[(s.kind, s.span, s.certain) for s in found[i]] for i in range(3)] == [
+        [("phone", "(555) 123-4567", False)], [("name", "Anna Smith", False)], [("phone", "+49 (555) 123-4567", True)]]
+
+
 def test_labelers_that_agree_are_trusted():
     patterns = [((1, 1, 1, -1), 40), ((0, 0, 0, -1), 40), ((1, 1, 0, -1), 15), ((0, 0, 1, -1), 15), ((-1, -1, -1, -1), 1)]
     belief, right = reliabilities(patterns)
