@@ -94,15 +94,15 @@ def order_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_order_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-count histogram with every count from 0 to the side's maximum.
 
-    A side with a count above DENSE_COUNTS has rows for the counts that occur only: one absurd
-    count must not unfold into billions of empty bins.
+    Above DENSE_COUNTS there are rows for the counts that occur only: one absurd count must not
+    unfold into billions of empty bins.
     """
     sparse = order_count_histogram(spark, data_dir)
     per_side = (sparse.groupBy(*SIDE_KEY)
                 .agg(F.map_from_entries(F.collect_list(F.struct("cnt", "n_levels"))).alias("h"),
                      F.max("cnt").alias("top")))
-    counts = F.when(F.col("top") <= DENSE_COUNTS, F.sequence(F.lit(0).cast("bigint"), F.col("top"))).otherwise(
-        F.map_keys("h"))
+    counts = F.concat(F.sequence(F.lit(0).cast("bigint"), F.least("top", F.lit(DENSE_COUNTS).cast("bigint"))),
+                      F.filter(F.map_keys("h"), lambda cnt: cnt > DENSE_COUNTS))
     return (per_side.select(*SIDE_KEY, "h", F.explode(counts).alias("cnt"))
             .select(*SIDE_KEY, "cnt",
                     F.coalesce(F.try_element_at(F.col("h"), F.col("cnt")), F.lit(0))

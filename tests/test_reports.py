@@ -52,7 +52,8 @@ def test_books_on_their_own_and_top_books(spark, landed):
     assert top == {("A", 0): (13.0, 4.5, 63.05), ("A", 1): (13.0, 4.5, 63.05)}
 
 
-def test_one_absurd_count_does_not_unfold_the_histogram(spark, landed):
+def test_one_absurd_count_adds_one_bin_to_the_histogram(spark, landed, monkeypatch):
+    monkeypatch.setattr(depth, "DENSE_COUNTS", 4)
     out = depth.dense_order_histogram(spark, landed).where("side = 'ask'").collect()
-    assert sorted((r.cnt, r.n_levels) for r in out if r.inst_id == "B") == [(BIG, 1)]
+    assert sorted((r.cnt, r.n_levels) for r in out if r.inst_id == "B") == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (BIG, 1)]
     assert sorted((r.cnt, r.n_levels) for r in out if r.inst_id == "A" and r.cycle_ts.minute == 0) == [(0, 0), (1, 1), (2, 0), (3, 2)]
