@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthkit.llm import (
-    contamination, licenses, near_duplicates, packing, personal_data, quality, repeated_lines, sharding, token_files)
+    byte_bpe, contamination, filter_audit, licenses, near_duplicates, packing, personal_data, quality, repeated_lines,
+    resampling, sharding, token_files)
 from depthkit.llm.tables import read_table
 from depthkit.session import ensure_checkpoint_dir
 
@@ -84,3 +85,21 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count_of(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from the documents of each language, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the token ids of each document, and of the text that they give back."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble those of the benchmark."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
