@@ -4,31 +4,32 @@ Texts are cut into words. Each task merges the bytes of every different word of
 once, in a fold of higher-order functions, and puts the ids together. So no words are shuffled, and the
 work for a gigabyte stays the same in a corpus of any size.
 
+A token can only arise where its text stands. So the fold takes the tokens that a word contains, by
+rank, and merges the pair of each wherever it stands. A merge never makes way for one of a lower
+rank, since each token has a higher rank than the two that it is made of.
+
 While it is merged, a word is a string with one character for each token: U+0000 to U+00FF for the
-bytes, and FIRST_MERGED plus the rank for longer tokens. Those sort by rank.
+bytes, and FIRST_MERGED plus the rank for longer tokens.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depthkit.llm.words import text_bytes
+
 #: How texts are cut before merging. (?U) gives \s its Unicode meaning.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FIRST_MERGED = 0x10000
-#: Parts of the table of merges, so that a look-up reads one or two entries.
-CELLS = 1 << 15
-#: Words from which a task's documents are encoded together, a few dozen megabytes of text.
-BATCH_WORDS = 5_000_000
+#: Words that are encoded together, some five megabytes of text.
+BATCH_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,114 +47,135 @@ def last_parts(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def merge_cells(ranks: dict[bytes, int]) -> list[dict[str, str]]:
-    """Each mergeable pair of characters, with the new character and the pair itself as its value."""
-    def char(token: bytes) -> str:
-        return chr(FIRST_MERGED + ranks[token]) if len(token) > 1 else chr(token[0])
+def merged_char(token: bytes, ranks: dict[bytes, int]) -> str:
+    return chr(FIRST_MERGED + ranks[token]) if len(token) > 1 else chr(token[0])
+
+
+def literal(values: list, kind: str) -> Column:
+    """A constant array. Spark parses it once, when it plans the query."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
 
-    cells: list[dict[str, str]] = [{} for _ in range(CELLS)]
-    for token in ranks:
+def encode_words(words: Column, contained: Column, ranks: dict[bytes, int]) -> Column:
+    """The ids of each word, from the ranks of the longer tokens that it contains, in ascending order."""
+    pair_of, char_of = [""] * (max(ranks.values()) + 1), [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
         if len(token) > 1:
-            pair = "".join(map(char, last_parts(token, ranks)))
-            cells[zlib.crc32(pair.encode()) % CELLS][pair] = char(token) + pair
-    return cells
+            pair_of[rank] = "".join(merged_char(part, ranks) for part in last_parts(token, ranks))
+            char_of[rank] = merged_char(token, ranks)
+    pairs, chars = literal(pair_of, "string"), literal(char_of, "string")
+    byte_ids = literal([ranks[bytes([b])] for b in range(256)], "int")
 
+    def merge(word: Column, rank: Column) -> Column:
+        return F.replace(word, F.get(pairs, rank), F.get(chars, rank))
 
-def bound(value: Column, use) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    def token_id(char: Column) -> Column:
+        code = F.ascii(char)
+        return F.when(code < 256, F.get(byte_ids, code)).otherwise(code - FIRST_MERGED)
 
+    return F.zip_with(words, contained, lambda word, found: F.transform(
+        F.split(F.aggregate(found, F.decode(word.cast("binary"), "ISO-8859-1"), merge), ""), token_id))
 
-def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a word, as an expression over its text.
 
-    Each step of the fold takes the adjacent pair of the least rank and merges it wherever it stands,
-    until no pair is in the table.
+class TokenFinder:
+    """Finds the tokens of two bytes or more that words contain, by hashes of all their substrings.
+
+    Tokens that only share a hash do no harm, as their pair isn't there to be merged.
     """
-    table = F.from_json(F.lit(json.dumps(merge_cells(ranks))), "array<map<string,string>>")
-    byte_ids = F.from_json(F.lit(json.dumps([ranks[bytes([b])] for b in range(256)])), "array<int>")
-
-    def merge_of(pair: Column) -> Column:
-        return F.get(table, (F.crc32(pair.cast("binary")) % CELLS).cast("int"))[pair]
-
-    def next_merge(chars: Column) -> Column:
-        pairs = F.zip_with(chars, F.slice(chars, F.lit(2), F.size(chars)), lambda a, b: F.concat(a, b))
-        return F.array_min(F.transform(pairs, merge_of))
-
-    def step(state: Column, _: Column) -> Column:
-        merge = state["merge"]
-        merged = F.replace(state["word"], F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-        return F.when(merge.isNull(), state).otherwise(bound(merged, lambda word: F.struct(
-            word.alias("word"), bound(F.split(word, ""), next_merge).alias("merge"))))
-
-    start = F.struct(F.decode(word.cast("binary"), "ISO-8859-1").alias("word"), F.lit("").alias("merge"))
-    merged = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step, lambda state: state["word"])
-    return F.transform(F.split(merged, ""), lambda char: bound(F.ascii(char), lambda code: F.when(
-        code < 256, F.get(byte_ids, code)).otherwise(code - FIRST_MERGED)))
-
-
-def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for many documents together: their ids, how many words each has, its words' numbers, and those words."""
-    held, n_words = [], 0
-    for batch in chain(batches, [None]):
-        if held and (batch is None or n_words > BATCH_WORDS):
-            ids, words = (pa.concat_arrays(columns) for columns in zip(*held))
-            coded = words.flatten().dictionary_encode()
-            columns = [ids, words.value_lengths(), coded.indices, coded.dictionary]
+
+    FACTOR = np.uint64(0x9E3779B97F4A7C15)
+    CELL_BITS = 16
+
+    def cells(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes * self.FACTOR) >> np.uint64(64 - self.CELL_BITS)
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.by_length = {}
+        for length in sorted({len(token) for token in ranks} - {1}):
+            tokens = [token for token in ranks if len(token) == length]
+            hashes = np.zeros(len(tokens), np.uint64)
+            for column in np.frombuffer(b"".join(tokens), np.uint8).reshape(-1, length).T:
+                hashes = hashes * self.FACTOR + column + np.uint64(1)
+            order = np.argsort(hashes)
+            taken = np.zeros(1 << self.CELL_BITS, bool)
+            taken[self.cells(hashes)] = True
+            self.by_length[length] = taken, hashes[order], np.array([ranks[token] for token in tokens])[order]
+
+    def contained(self, words: pa.Array, step: int = 1 << 15) -> pa.Array:
+        """A list of ranks for each word, in ascending order; `step` words at a time bound the memory."""
+        return pa.concat_arrays([self._contained(words.slice(i, step)) for i in range(0, max(len(words), 1), step)])
+
+    def _contained(self, words: pa.Array) -> pa.Array:
+        data, ends = text_bytes(words)
+        owner = np.repeat(np.arange(len(words)), np.diff(ends))
+        places, left = np.arange(len(data)), ends[1:][owner] - np.arange(len(data))
+        hashes, found = data.astype(np.uint64) + np.uint64(1), [np.empty(0, np.int64)]
+        for length in range(2, max(self.by_length, default=1) + 1):
+            longer = left >= length
+            places, left, hashes = places[longer], left[longer], hashes[longer]
+            if not len(places):
+                break
+            hashes = hashes * self.FACTOR + data[places + length - 1] + np.uint64(1)
+            if length in self.by_length:
+                taken, known, ranks = self.by_length[length]
+                likely = np.flatnonzero(taken[self.cells(hashes)])
+                at = np.minimum(np.searchsorted(known, hashes[likely]), len(known) - 1)
+                hit = known[at] == hashes[likely]
+                found.append(owner[places[likely[hit]]] << 32 | ranks[at[hit]])
+        pairs = np.sort(np.concatenate(found))
+        offsets = np.searchsorted(pairs, np.arange(len(words) + 1) << 32)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()))
+
+
+def distinct_words(batches: Iterator[pa.RecordBatch], finder: TokenFinder) -> Iterator[pa.RecordBatch]:
+    """A row for many documents together: their ids, how many words each has, its words' numbers, and those
+    words with the tokens that they contain."""
+    for batch in batches:
+        ids, words = batch.columns
+        ends, first = words.offsets.to_numpy(), 0
+        while first < len(ids):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + BATCH_WORDS, side="right")) - 1)
+            part = words.slice(first, last - first)
+            coded = part.flatten().dictionary_encode()
+            columns = [ids.slice(first, last - first), part.value_lengths(), coded.indices, coded.dictionary,
+                       finder.contained(coded.dictionary)]
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(c)], c) for c in columns],
-                                             ["ids", "sizes", "numbers", "words"])
-            held, n_words = [], 0
-        if batch is not None:
-            held.append(batch.columns)
-            n_words += len(batch.column(1).flatten())
+                                             ["ids", "sizes", "numbers", "words", "contained"])
+            first = last
 
 
 def joined_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The token ids of each document, as bytes, from those of its words."""
+    """The token ids of each document, from those of its words, as a list and as bytes."""
     for batch in batches:
         for row in range(len(batch)):
             ids, sizes, numbers, codes = (column.slice(row, 1).flatten() for column in batch.columns)
             tokens = codes.take(numbers)
-            ends = np.append(0, np.cumsum(sizes.to_numpy()))
-            ends = (tokens.offsets.to_numpy() - tokens.offsets[0].as_py())[ends] if len(tokens) else 0 * ends
-            data = tokens.flatten().to_numpy().astype("<u4").tobytes()
-            yield pa.RecordBatch.from_arrays([ids, binary_column(data, 4 * ends)], ["doc_id", "ids"])
-
-
-def binary_column(data: bytes | pa.Buffer, ends: np.ndarray) -> pa.Array:
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [
-        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+            ends = (tokens.offsets.to_numpy() - tokens.offsets[0].as_py())[np.append(0, np.cumsum(sizes.to_numpy()))]
+            flat = tokens.flatten()
+            packed = pa.Array.from_buffers(pa.binary(), len(ids), [
+                None, pa.py_buffer(4 * ends), pa.py_buffer(flat.to_numpy().astype("<u4"))])
+            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(ends, flat), packed], ["doc_id", "ids", "packed"])
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's `doc_id` and token `ids`, as little-endian unsigned 32-bit numbers in a row.
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's `doc_id` and token `ids`, also `packed` as little-endian unsigned 32-bit numbers.
 
     Control strings such as an end-of-text marker are ordinary text. Null and empty texts have no
-    ids. Repeated rows give a row each, an empty table none, and other columns are ignored. A long
-    run of letters takes a pass for each different merge in it.
+    ids. Repeated rows give a row each, an empty table none, and other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    words = docs.select(F.col(id_col), F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORDS), F.lit(0)).alias("words"))
-    together = words.mapInArrow(distinct_words, f"ids array<{id_type}>, sizes array<int>, numbers array<int>, words array<string>")
-    ranks = read_ranks(ranks_path)
-    coded = together.select("ids", "sizes", "numbers", F.transform("words", lambda word: encode_word(word, ranks)).alias("codes"))
-    return coded.mapInArrow(joined_ids, f"doc_id {id_type}, ids binary")
-
-
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Adds the bytes that the token `ids` of each row stand for, as `decoded`. Null ids count as none."""
-    ranks = read_ranks(ranks_path)
-    names = encoded.columns
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(sorted(ranks, key=ranks.get), pa.large_binary())
-        for batch in batches:
-            rows = pc.fill_null(batch.column(names.index("ids")), b"").cast(pa.large_binary())
-            ends = np.frombuffer(rows.buffers()[1], np.int64)[rows.offset: rows.offset + len(rows) + 1] // 4
-            ids = np.frombuffer(rows.buffers()[2] or b"", "<u4")[ends[0]: ends[-1]]
-            _, places, data = pieces.take(pa.array(ids)).buffers()
-            decoded = binary_column(data or b"", np.frombuffer(places, np.int64)[ends - ends[0]])
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*names, "decoded"])
-
-    fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded binary")
+    words = docs.select(id_col, F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORDS), F.lit(0)).alias("words"))
+    together = words.mapInArrow(
+        lambda batches: distinct_words(batches, TokenFinder(ranks)),
+        f"ids array<{id_type}>, sizes array<int>, numbers array<int>, words array<string>, contained array<array<int>>")
+    coded = together.select("ids", "sizes", "numbers", encode_words(F.col("words"), F.col("contained"), ranks).alias("codes"))
+    return coded.mapInArrow(joined_ids, f"doc_id {id_type}, ids array<int>, packed binary")
+
+
+def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """The bytes of the text that token ids stand for; cut between tokens, they need not be whole characters."""
+    pieces = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        pieces[rank] = base64.b64encode(token).decode()
+    table = literal(pieces, "binary")
+    return F.array_join(F.transform(ids, lambda i: F.get(table, i).cast("string")), "").cast("binary")

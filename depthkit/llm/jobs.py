@@ -94,10 +94,11 @@ def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the token ids of each document, and of the text that they give back."""
-    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    coded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2("packed", 256).alias("ids_sha256"),
+                        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
 
 
 def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
