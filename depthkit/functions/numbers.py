@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON number grammar (RFC 8259): optional minus, no leading zeros,
-# optional fraction and exponent.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-JSON_INTEGER = r"^-?(0|[1-9][0-9]*)$"
+# optional fraction and exponent. `$` would also allow a line end after the number.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+JSON_INTEGER = r"^-?(0|[1-9][0-9]*)\z"
 
 # Band weights are whole numbers of up to WEIGHT_DIGITS digits. Sums over a million of them,
 # times a fraction of up to six decimals, still fit SCALED_SUM exactly.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthkit.functions.json_text import STRICT_JSON, whole_list, whole_object
+from depthkit.functions.numbers import json_long
 
 _KEYS_DDL = "inst_id string, cycle_ts string, ts string"
 
@@ -40,10 +41,9 @@ def spool_records(files: DataFrame) -> DataFrame:
         "path", "prefix", F.posexplode_outer("_recs").alias("pos", "record"),
         F.col("_recs").isNull().alias("corrupt"))
     keys = F.from_json(F.col("record"), _KEYS_DDL, STRICT_JSON)
-    ts = keys["ts"]
     return exploded.select(
         "path", "prefix", F.when(~F.col("corrupt"), F.col("pos")).cast("bigint").alias("pos"),
         "record", keys["inst_id"].alias("inst_id"),
         keys["cycle_ts"].try_cast("timestamp").alias("cycle_ts"),
-        F.when(ts.rlike(r"^-?(0|[1-9][0-9]*)$"), ts.try_cast("bigint")).alias("ts"),
+        json_long(keys["ts"]).alias("ts"),
         "corrupt")
