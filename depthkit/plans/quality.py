@@ -42,7 +42,11 @@ def _fetch_failure(df: DataFrame) -> DataFrame:
 
 def classified_cycles(resp: DataFrame) -> DataFrame:
     """Every cycle in `resp`: winners, decoded snapshot flags and deep-book checks."""
-    cycles = align_feeds(resp, FEEDS, required=(), every_cycle=True)
+    return classify(align_feeds(resp, FEEDS, required=(), every_cycle=True))
+
+
+def classify(cycles: DataFrame) -> DataFrame:
+    """Aligned cycles with decoded snapshot flags and deep-book checks."""
     complete = F.lit(True)
     for f in FEEDS:
         complete = complete & F.col(f).isNotNull()

@@ -11,7 +11,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,9 @@ from depthkit.session import checkpoint_root, kept
 from depthkit.sources.spool import spool_records
 
 
+SPOOL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 class TableWriteError(RuntimeError):
     """An append that cannot go ahead: missing table or unknown columns."""
 
@@ -111,6 +114,57 @@ def merge_new(spark: SparkSession, source: DataFrame, table: str,
     append_rows(spark, source.join(held, list(keys), "left_anti"), table)
 
 
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Overwrite the partitions of `table` that `rows` fall in, and no others."""
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        (rows.select(*[F.col(f.name).cast(f.dataType) for f in spark.table(table).schema.fields])
+         .write.insertInto(table, overwrite=True))
+    finally:
+        spark.conf.set(mode_key, previous)
+
+
+def revise_cycles(spark: SparkSession, rows: DataFrame, keys: DataFrame, table: str) -> dict[str, int]:
+    """Makes a table partitioned by `cycle_date` hold exactly `rows` for the cycles in `keys`.
+
+    Returns how many cycles were `inserted`, `replaced` and `removed`; the first two are counted by the
+    write itself. Dates that held none of the cycles are appended to, and only the others are written
+    anew, so a day of new cycles costs no more than itself. Revising twice gives the same table.
+    """
+    dates = [r[0] for r in keys.select("cycle_date").distinct().collect()]  # a few days in a usual run
+    target = spark.table(table).where(F.col("cycle_date").isin(dates))
+    held = kept(target.select(*CYCLE_KEY, "cycle_date").join(keys.select(*CYCLE_KEY), list(CYCLE_KEY), "left_semi").distinct())
+    gone = held.join(rows.select(*CYCLE_KEY), list(CYCLE_KEY), "left_anti").count()
+    old_dates = [r[0] for r in held.select("cycle_date").distinct().collect()]
+    marked = rows.join(held.select(*CYCLE_KEY, F.lit(True).alias("held")), list(CYCLE_KEY), "left")
+
+    def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+        written = Observation()
+        new = F.col("new")
+        return df.observe(written, F.count_if(new & F.col("held").isNull()).alias("inserted"),
+                          F.count_if(new & F.col("held")).alias("replaced")), written
+
+    names = spark.table(table).columns
+    done = []
+    if old_dates:
+        others = (target.where(F.col("cycle_date").isin(old_dates)).join(keys.select(*CYCLE_KEY), list(CYCLE_KEY), "left_anti")
+                  .withColumns({"held": F.lit(True), "new": F.lit(False)}))
+        whole = kept(marked.where(F.col("cycle_date").isin(old_dates)).withColumn("new", F.lit(True)).unionByName(others))
+        left = {r[0] for r in whole.select("cycle_date").distinct().collect()}
+        df, written = counted(whole)
+        replace_partitions(spark, df, table)
+        done.append(written)
+        for date in set(old_dates) - left:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (cycle_date = '{date}')")
+    if set(dates) - set(old_dates):
+        df, written = counted(marked.where(~F.col("cycle_date").isin(old_dates)).withColumn("new", F.lit(True)))
+        df.select(names).write.insertInto(table)
+        done.append(written)
+    return {"removed": gone} | {c: sum(w.get[c] for w in done) for c in ("inserted", "replaced")}
+
+
 def rebuild_dates(spark: SparkSession, rows: DataFrame, table: str, first: str, last: str) -> None:
     """Replace the `date` partitions of `table` in [first, last] with `rows` of those dates.
 
@@ -121,16 +175,8 @@ def rebuild_dates(spark: SparkSession, rows: DataFrame, table: str, first: str,
     rows are computed once, so both steps see the same ones.
     """
     in_range = F.col("date").between(F.lit(first), F.lit(last))
-    target = spark.table(table).schema
     new = kept(rows.where(in_range))
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(mode_key)
-    spark.conf.set(mode_key, "dynamic")
-    try:
-        (new.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
-         .write.insertInto(table, overwrite=True))
-    finally:
-        spark.conf.set(mode_key, previous)
+    replace_partitions(spark, new, table)
     # One row per date of the range: the list is bounded by the range, not the data.
     filled = {r[0] for r in new.select("date").distinct().collect()}
     for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
@@ -158,26 +204,37 @@ def compact(spark: SparkSession, table: str, fields: Sequence[str]) -> DataFrame
     return best.select(*CYCLE_KEY, "row.ts", "n_filled", "n_rows")
 
 
+def attempt(action: Callable[[], None], retries: int = 3, initial_delay: float = 1.0) -> str | None:
+    """Run `action` up to `retries` times with doubling waits. Returns None, or the last error's text."""
+    for number in range(retries):
+        try:
+            action()
+            return None
+        except Exception as e:
+            error = f"{type(e).__name__}: {e}"
+            if number < retries - 1:
+                time.sleep(initial_delay * (2 ** number))
+    return error
+
+
+def save_spooled(df: DataFrame, folder: str) -> None:
+    """Save rows as JSON, as `read_spooled` reads them."""
+    df.write.mode("overwrite").option("timestampFormat", SPOOL_TIME).json(folder)
+
+
 def write_or_spool(df: DataFrame, write: Callable[[DataFrame], None], spool_dir: str,
                    batch_id: int, retries: int = 3, initial_delay: float = 1.0) -> bool:
     """Try `write(df)` up to `retries` times with doubling waits; on final failure save
     the rows as JSON under `spool_dir/batch=<id>` and return False instead of failing."""
-    for attempt in range(retries):
-        try:
-            write(df)
-            return True
-        except Exception:
-            if attempt < retries - 1:
-                time.sleep(initial_delay * (2 ** attempt))
-    (df.write.mode("overwrite")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .json(f"{spool_dir.rstrip('/')}/batch={batch_id}"))
+    if attempt(lambda: write(df), retries, initial_delay) is None:
+        return True
+    save_spooled(df, f"{spool_dir.rstrip('/')}/batch={batch_id}")
     return False
 
 
 def read_spooled(spark: SparkSession, spool_dir: str, schema: StructType) -> DataFrame:
     return (spark.read.schema(schema)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("timestampFormat", SPOOL_TIME)
             .json(spool_dir))
 
 
