@@ -5,7 +5,7 @@ What a run needs of earlier ones is kept in tables beside its outputs:
 - `winners`: the winning responses of each cycle, in the version of each run that changed them. A run
   reads those of the dates that its responses belong to, and decodes cycles only if a winner changed.
 - `spool_manifest`: batches of rows whose write failed, and whether they were restored since.
-- `collection_runs`: what each run did to each table. A run that is recorded is not done again, and one
+- `audit`: what each run did to each table. A run that is recorded is not done again, and one
   that broke off is done again as a whole, to the same result.
 """
 
@@ -35,10 +35,9 @@ RUN_DATE = StructField("run_date", StringType())
 
 TABLES = {name: StructType([*schemas.TABLE_SCHEMAS[name].fields, CYCLE_DATE]) for name in OUTPUTS} | {
     "rejects": StructType([*schemas.REJECTS_TABLE.fields, RUN_DATE]), "alerts": StructType([*schemas.ALERTS_TABLE.fields, RUN_DATE]),
-    "audit": schemas.AUDIT_TABLE,
     "winners": StructType(schemas.KEY_FIELDS + [StructField(f, WINNER) for f in FEEDS] + [CYCLE_DATE, RUN_DATE]),
     "spool_manifest": StructType([StructField(c, StringType()) for c in ("table_name", "run_date", "state")]),
-    "collection_runs": StructType([RUN_DATE, StructField("table_name", StringType())]
+    "audit": StructType([RUN_DATE, StructField("table_name", StringType())]
                                   + [StructField(c, LongType()) for c in COUNTS])}
 PARTITIONS = {name: ("cycle_date",) for name in OUTPUTS} | {
     "winners": ("cycle_date", "run_date"), "rejects": ("run_date",), "alerts": ("run_date",)}
@@ -85,7 +84,7 @@ def collect_landed(spark: SparkSession, responses: DataFrame, run_date: str, dat
     """
     provision(spark, database)
     names = {name: f"{database}.{name}" for name in TABLES}
-    runs = spark.table(names["collection_runs"]).where(F.col("run_date") == run_date)
+    runs = spark.table(names["audit"]).where(F.col("run_date") == run_date)
     due = [name for name in OUTPUTS if name not in {r["table_name"] for r in runs.collect()}]
     if not due:
         return runs
@@ -105,7 +104,7 @@ def collect_landed(spark: SparkSession, responses: DataFrame, run_date: str, dat
             _write_table(spark, name, rows, keys, run_date, names, f"{spool_dir.rstrip('/')}/{name}", revise, initial_delay)
     finally:
         cycles.unpersist()
-    return spark.table(names["collection_runs"]).where(F.col("run_date") == run_date)
+    return spark.table(names["audit"]).where(F.col("run_date") == run_date)
 
 
 def _write_table(spark: SparkSession, name: str, rows: DataFrame, keys: DataFrame, run_date: str, names: dict[str, str],
@@ -139,7 +138,5 @@ def _write_table(spark: SparkSession, name: str, rows: DataFrame, keys: DataFram
         alert = spark.createDataFrame([(None, None, None, name, "write", error, run_date)], TABLES["alerts"])
         warehouse.append_rows(spark, alert, names["alerts"], required=())
     counts["total"] = spark.table(table).count()
-    written = spark.createDataFrame([(name, run_date, counts["restored"] + counts["inserted"] + counts["replaced"])], schemas.AUDIT_TABLE)
-    warehouse.append_rows(spark, written, names["audit"], required=())
-    done = spark.createDataFrame([(run_date, name, *(counts[c] for c in COUNTS))], TABLES["collection_runs"])
-    warehouse.append_rows(spark, done, names["collection_runs"], required=())
+    done = spark.createDataFrame([(run_date, name, *(counts[c] for c in COUNTS))], TABLES["audit"])
+    warehouse.append_rows(spark, done, names["audit"], required=())
