@@ -37,14 +37,15 @@ TABLES = {name: StructType([*schemas.TABLE_SCHEMAS[name].fields, CYCLE_DATE]) fo
     "rejects": StructType([*schemas.REJECTS_TABLE.fields, RUN_DATE]), "alerts": StructType([*schemas.ALERTS_TABLE.fields, RUN_DATE]),
     "winners": StructType(schemas.KEY_FIELDS + [StructField(f, WINNER) for f in FEEDS] + [CYCLE_DATE, RUN_DATE]),
     "spool_manifest": StructType([StructField(c, StringType()) for c in ("table_name", "run_date", "state")]),
-    "audit": StructType([RUN_DATE, StructField("table_name", StringType())]
-                                  + [StructField(c, LongType()) for c in COUNTS])}
+    "audit": StructType([RUN_DATE, StructField("table_name", StringType())] + [StructField(c, LongType()) for c in COUNTS])}
 PARTITIONS = {name: ("cycle_date",) for name in OUTPUTS} | {
     "winners": ("cycle_date", "run_date"), "rejects": ("run_date",), "alerts": ("run_date",)}
 
 
 def provision(spark: SparkSession, database: str) -> None:
-    """Creates the tables of the job that are missing."""
+    """Creates the tables of the job that are missing; `audit` is the last."""
+    if spark.catalog.tableExists(f"{database}.audit"):
+        return
     for name, schema in TABLES.items():
         spark.sql(warehouse.create_table_sql(f"{database}.{name}", schema, PARTITIONS.get(name, ())))
 
@@ -90,20 +91,17 @@ def collect_landed(spark: SparkSession, responses: DataFrame, run_date: str, dat
         return runs
 
     changed = changed_cycles(spark, responses, run_date, names["winners"])
-    cycles = quality.classify(changed).persist()
-    try:
-        new_rows = {"market_snapshot": lambda: nest_snapshot(snapshots_from(cycles.where("complete"))),
-                    "depth_summary": lambda: summarise(cycles, BOOK_KEY, clustered, DEFAULT_FRACTION, keep=F.col("depth"))}
-        keys = cycles.select(*CYCLE_KEY, "cycle_date")
-        if due == list(OUTPUTS):
-            for report, rows in (("rejects", quality.rejects), ("alerts", quality.alerts)):
-                warehouse.replace_partitions(spark, rows(responses, cycles).withColumn("run_date", F.lit(run_date)), names[report])
-        for name in due:
-            rows = new_rows[name]().withColumn("cycle_date", cycle_date())
-            rows = kept(rows.unionByName(spark.table(names[name]).limit(0), allowMissingColumns=True))
-            _write_table(spark, name, rows, keys, run_date, names, f"{spool_dir.rstrip('/')}/{name}", revise, initial_delay)
-    finally:
-        cycles.unpersist()
+    cycles = kept(quality.classify(changed))  # decoded once for all that follows
+    new_rows = {"market_snapshot": lambda: nest_snapshot(snapshots_from(cycles.where("complete"))),
+                "depth_summary": lambda: summarise(cycles, BOOK_KEY, clustered, DEFAULT_FRACTION, keep=F.col("depth"))}
+    keys = cycles.select(*CYCLE_KEY, "cycle_date")
+    if due == list(OUTPUTS):
+        for report, rows in (("rejects", quality.rejects), ("alerts", quality.alerts)):
+            warehouse.replace_partitions(spark, rows(responses, cycles).withColumn("run_date", F.lit(run_date)), names[report])
+    for name in due:
+        rows = new_rows[name]().withColumn("cycle_date", cycle_date())
+        rows = kept(rows.unionByName(spark.table(names[name]).limit(0), allowMissingColumns=True))
+        _write_table(spark, name, rows, keys, run_date, names, f"{spool_dir.rstrip('/')}/{name}", revise, initial_delay)
     return spark.table(names["audit"]).where(F.col("run_date") == run_date)
 
 

@@ -134,6 +134,8 @@ def revise_cycles(spark: SparkSession, rows: DataFrame, keys: DataFrame, table:
     anew, so a day of new cycles costs no more than itself. Revising twice gives the same table.
     """
     dates = [r[0] for r in keys.select("cycle_date").distinct().collect()]  # a few days in a usual run
+    if not dates:
+        return {"inserted": 0, "replaced": 0, "removed": 0}
     target = spark.table(table).where(F.col("cycle_date").isin(dates))
     held = kept(target.select(*CYCLE_KEY, "cycle_date").join(keys.select(*CYCLE_KEY), list(CYCLE_KEY), "left_semi").distinct())
     gone = held.join(rows.select(*CYCLE_KEY), list(CYCLE_KEY), "left_anti").count()
