@@ -68,6 +68,15 @@ def _fetch_id(when: dt.datetime, inst_id: str, feed: str) -> int:
     return (ms << 20) | (zlib.crc32(f"{inst_id}/{feed}".encode()) & 0xFFFFF)
 
 
+def answer(transport: Transport, request: dict) -> dict:
+    """Sends one request and returns its answer as a row of the `responses` table."""
+    status, body, error = transport(request)
+    done = dt.datetime.now(dt.timezone.utc)
+    return {"fetch_id": _fetch_id(done, request["inst_id"], request["feed"]), "inst_id": request["inst_id"],
+            "cycle_ts": request["cycle_ts"], "feed": request["feed"], "fetched_at": done, "http_status": status,
+            "body": body, "error": error, "landed_at": done}
+
+
 def poll_cycle(requests: DataFrame, transport: Transport, cycle_ts: dt.datetime,
                feeds=FEED_REQUESTS, tasks: int | None = None, in_flight: int = 4) -> DataFrame:
     """Fetch every feed of every instrument in `requests` (column inst_id, plus any
@@ -84,11 +93,7 @@ def poll_cycle(requests: DataFrame, transport: Transport, cycle_ts: dt.datetime,
     work = requests.select("inst_id", *extra, F.inline(feed_rows)).repartition(tasks, "inst_id", "feed")
 
     def fetch(rec: dict) -> dict:
-        status, body, error = transport(dict(rec, params=params[rec["feed"]]))
-        done = dt.datetime.now(dt.timezone.utc)
-        return {"fetch_id": _fetch_id(done, rec["inst_id"], rec["feed"]), "inst_id": rec["inst_id"],
-                "cycle_ts": cycle_ts, "feed": rec["feed"], "fetched_at": done, "http_status": status,
-                "body": body, "error": error, "landed_at": done}
+        return answer(transport, dict(rec, params=params[rec["feed"]], cycle_ts=cycle_ts))
 
     def fetch_all(batches):
         with ThreadPoolExecutor(in_flight) as pool:
