@@ -7,6 +7,7 @@
 asks only for tickers, and `spark.readStream` with the same options polls each cycle as it comes due.
 Rows have the layout of the `responses` table. Call `load()` again for each other filter: Spark keeps the
 filters that it pushed into a loaded source, and later uses of the same DataFrame would lack rows.
+A stream with the trigger `availableNow` runs one batch at each start; after a crash that is the broken one.
 
 Options:
 - `landing` (required): folder on storage that all executors share. Every answer is written there before
