@@ -32,3 +32,19 @@ def with_previous(df: DataFrame, key: Sequence[str], ts: str, cols: Sequence[str
     prev = F.coalesce(F.col("_in_day"), F.col("_bridge"))
     return (rows.join(bridge, [*key, day], "inner")
             .select(*df.columns, *[prev[c].alias(f"prev_{c}") for c in (ts, *cols)]))
+
+
+def numbered(df: DataFrame, key: Sequence[str], ts: str) -> DataFrame:
+    """Add `number`: the place of each row in `ts` order within `key`, from 1.
+
+    Rows are numbered within days, and each day starts from the count of the days before it.
+    `df` is read twice.
+    """
+    key = list(key)
+    rows = df.withColumn("_day", F.to_date(ts))
+    before = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+            .select(*key, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier")))
+    in_day = F.row_number().over(Window.partitionBy(*key, "_day").orderBy(ts))
+    return (rows.withColumn("_in_day", in_day).join(days, [*key, "_day"])
+            .select(*df.columns, (F.col("_earlier") + F.col("_in_day")).alias("number")))

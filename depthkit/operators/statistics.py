@@ -58,7 +58,7 @@ def _weight(levels: DataFrame, side: Sequence[str]) -> Column:
     return scaled_weight(text, F.max("volume").over(Window.partitionBy(*side)))
 
 
-def _median(sorted_values: Column) -> Column:
+def median(sorted_values: Column) -> Column:
     n = F.size(sorted_values)
     mid_hi = F.get(sorted_values, (n / 2).cast("int"))
     mid_lo = F.get(sorted_values, ((n - 1) / 2).cast("int"))
@@ -155,8 +155,8 @@ def side_statistics(levels: DataFrame, keys: Sequence[str], fraction: float = DE
              .otherwise(F.lit(0.0)).alias("wavg_vol"),
             F.when(F.col("tot_cnt") > 0, F.col("_pc") / F.col("tot_cnt").cast("double"))
              .otherwise(F.lit(0.0)).alias("wavg_cnt"),
-            _median(F.col("_vols")).alias("med_vol"),
-            _median(F.col("_cnts")).alias("med_cnt"),
+            median(F.col("_vols")).alias("med_vol"),
+            median(F.col("_cnts")).alias("med_cnt"),
             "tot_cnt", F.col("_vols").alias("vols")]
     if bands:
         zero = F.col("_t") == 0

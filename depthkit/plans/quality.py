@@ -7,14 +7,14 @@ of the responses, plus a small one for per-fetch de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthkit import CYCLE_KEY, FEEDS
 from depthkit.functions.clock import utc_date
 from depthkit.operators import books, snapshot
 from depthkit.operators.responses import align_feeds, is_accepted, with_envelope
-from depthkit.operators.series import with_previous
+from depthkit.operators.series import numbered, with_previous
 from depthkit.plans.core import snapshot_cycles, snapshots_from, summarise
 from depthkit.plans.depth import ingest_depth_summaries
 from depthkit.plans.snapshots import ingest_market_snapshots
@@ -140,16 +140,11 @@ def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which an instrument missed snapshots that are due each minute, and how many of its
     cycles were polled in vain there; none means that polling had stopped.
 
-    Cycles are numbered along each instrument's history, day by day, so that the difference of two
-    snapshots' numbers counts the cycles between them.
+    Cycles are numbered along each instrument's history, so that the difference of two snapshots' numbers
+    counts the cycles between them.
     """
-    cycles = kept(ingest_cycles(spark, data_dir).select(*CYCLE_KEY, "snapshot", F.to_date("cycle_ts").alias("day")))
-    before = Window.partitionBy("inst_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (cycles.groupBy("inst_id", "day").agg(F.count(F.lit(1)).alias("n"))
-            .select("inst_id", "day", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
-    in_day = F.row_number().over(Window.partitionBy("inst_id", "day").orderBy("cycle_ts"))
-    snapshots = kept(cycles.withColumn("in_day", in_day).where("snapshot").join(days, ["inst_id", "day"])
-                     .select(*CYCLE_KEY, (F.col("earlier") + F.col("in_day")).alias("number")))
+    cycles = kept(ingest_cycles(spark, data_dir).select(*CYCLE_KEY, "snapshot"))
+    snapshots = kept(numbered(cycles, ["inst_id"], "cycle_ts").where("snapshot").select(*CYCLE_KEY, "number"))
     minutes = (F.unix_micros("cycle_ts") - F.unix_micros("prev_cycle_ts")) / 60_000_000
     return (with_previous(snapshots, ["inst_id"], "cycle_ts", ["number"])
             .select("inst_id", F.col("prev_cycle_ts").alias("last_before"), F.col("cycle_ts").alias("first_after"),

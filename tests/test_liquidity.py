@@ -45,6 +45,13 @@ def test_retention_counts_prices_of_the_previous_valid_book(spark, landed):
     assert out == {("A", 1): (0, 3, 2, 2 / 3), ("A", 5): (1, 3, 1, 1 / 3), ("A", 1445): (5, 1, 1, 1.0)}
 
 
+def test_walls_last_until_a_valid_book_lacks_them(spark, landed):
+    out = [(r.inst_id, r.price, minute(r.first_cycle), minute(r.last_cycle), r.books, r.max_volume)
+           for r in liquidity.order_walls(spark, landed, factor=1).where("side = 'ask'").collect()]
+    assert sorted(out) == [("A", 10.0, 0, 1, 2, 5.0), ("A", 12.0, 0, 1, 2, 10.0), ("A", 13.0, 1, 1, 1, 2.0),
+                           ("A", 13.0, 1445, 1445, 1, 1.0), ("a", 5.0, 1, 1, 1, 1.0)]
+
+
 def test_price_moves_take_the_nearest_later_snapshot(spark, landed):
     out = {(r.inst_id, minute(r.cycle_ts), r.horizon): (r.bid_share, r.last, minute(r.later_cycle_ts), r.move)
            for r in liquidity.depth_price_moves(spark, landed, [1, 5, 1440]).collect()}
