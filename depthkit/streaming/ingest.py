@@ -15,12 +15,13 @@ Every folder of batch n is overwritten when batch n runs again, so a restart
 from the checkpoint never duplicates or loses a cycle. A table's current rows
 are the latest version of each cycle (`current_rows`). A failed table write is
 retried, then spooled under `spool/<table>/batch=<n>` and replayed once, as that
-batch's version, when the stream next starts.
+batch's version, when the stream next starts. With "alerts" among the outputs, the stream
+also keeps alerts of failed fetches, conversions and writes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ from depthkit.plans import core, quality, warehouse
 from depthkit.plans.core import BOOK_KEY, summarise
 
 TABLES = ("market_snapshot", "depth_summary")
+ALERTS = StructType([*schemas.KEY_FIELDS, StructField("fetch_id", LongType()),
+                     *[StructField(name, StringType()) for name in ("feed", "kind", "detail")]])
+FAILED_WRITES = StructType([*schemas.KEY_FIELDS, *[StructField(name, StringType())
+                                                   for name in ("table_name", "date", "detail")]])
 
 
 def response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
@@ -66,22 +71,23 @@ class CycleIngestion:
     root: str
     outputs: tuple[str, ...] = TABLES
     clustered: bool = True
-    fail_writes: set = field(default_factory=set)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     # -- per batch ------------------------------------------------------------
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> bool:
-        target = f"{self.path(name)}/batch_id={batch_id}"
+    def save(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
 
-        def write(rows: DataFrame) -> None:
-            if name in self.fail_writes:
-                raise RuntimeError(f"write to {name} failed")
-            rows.write.mode("overwrite").parquet(target)
-
-        return warehouse.write_or_spool(df, write, self.path(f"spool/{name}"), batch_id,
-                                        initial_delay=0.05)
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        error = warehouse.attempt(lambda: self.save(df, name, batch_id), initial_delay=0.05)
+        if error is None:
+            return
+        warehouse.save_spooled(df, f"{self.path('spool')}/{name}/batch={batch_id}")
+        if "alerts" in self.outputs:
+            (df.where("_live").select(*CYCLE_KEY, F.lit(name).alias("table_name"), _cycle_date().alias("date"),
+                                      F.lit(error).alias("detail"))
+             .write.mode("overwrite").parquet(f"{self.path('failed_writes')}/{name}-{batch_id}"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -110,6 +116,8 @@ class CycleIngestion:
                 depth = summarise(cycles, BOOK_KEY, self.clustered, DEFAULT_FRACTION, keep=F.col("depth"))
                 self._write(self._versions(keys, depth), "depth_summary", batch_id)
             self._write(self._versions(keys, quality.rejects(rows, cycles)), "rejects", batch_id)
+            if "alerts" in self.outputs:
+                self._write(self._versions(keys, quality.alerts(rows, cycles)), "alerts", batch_id)
         finally:
             cycles.unpersist()
 
@@ -138,6 +146,7 @@ class CycleIngestion:
     def _version_schema(self, name: str) -> StructType:
         fields = (schemas.SNAPSHOT_FLAT.fields if name == "market_snapshot" else
                   schemas.REJECTS_TABLE.fields if name == "rejects" else
+                  ALERTS.fields if name == "alerts" else
                   schemas.KEY_FIELDS + schemas.STAMP_FIELDS + schemas.STAT_FIELDS
                   + (schemas.CLUSTER_FIELDS if self.clustered else []))
         return StructType(list(fields) + [StructField("_live", schemas.BOOL)])
@@ -160,3 +169,17 @@ class CycleIngestion:
         return (versions.withColumn("_rank", F.rank().over(latest))
                 .where((F.col("_rank") == 1) & F.col("_live"))
                 .drop("_rank", "_live", "batch_id"))
+
+    def alerts(self) -> DataFrame:
+        """Failed fetches and conversions, and a row of kind `write` for each table and UTC date of cycles
+        that lost a write: its reason, and how many rows went to the spool instead.
+
+        Needs "alerts" among the outputs. An alert that later responses make void is gone."""
+        events = self.current_rows("alerts").withColumns({
+            "table_name": F.lit(None).cast("string"), "date": F.lit(None).cast("string"), "n_rows": F.lit(None).cast("long")})
+        if not list_dir(self.spark, self.path("failed_writes")):
+            return events
+        failed = (self.spark.read.schema(FAILED_WRITES).option("recursiveFileLookup", "true").parquet(self.path("failed_writes"))
+                  .groupBy("table_name", "date")
+                  .agg(F.max("detail").alias("detail"), F.count_distinct(*CYCLE_KEY).alias("n_rows")))
+        return events.unionByName(failed.withColumn("kind", F.lit("write")), allowMissingColumns=True)

@@ -46,14 +46,13 @@ def test_worked_book(spark):
 
 
 def test_one_level_book(spark):
-    book = {0: {"ask": [(1001.0, 10.0, 1)], "bid": [(1000.0, 10.0, 1)]}}
+    book = {0: {"ask": [(8.5, 6, 4)], "bid": [(8.25, 2, 7)]}}
     r = statistics.depth_statistics(levels_df(spark, book), KEYS, max_clusters=3).collect()[0]
-    assert r.entropy == 1.0
-    assert (r.med_vol_ask, r.med_cnt_ask, r.wavg_vol_ask, r.wavg_cnt_ask) == (10.0, 1.0, 1001.0,
-                                                                             1001.0)
-    assert (r.rng_vol_bid.min, r.rng_vol_bid.max) == (1000.0, 1000.0)
-    assert (r.rng_cnt_ask.min, r.rng_cnt_ask.max) == (1, 1)
-    assert [(c.price, c.vol, c.cnt) for c in r.cent_bid] == [(1000.0, 10.0, 1.0)]
+    assert math.isclose(r.entropy, 2 - 0.75 * math.log2(3))  # shares of 3/4 and 1/4
+    assert (r.med_vol_ask, r.med_cnt_bid, r.wavg_vol_ask, r.wavg_cnt_bid) == (6.0, 7.0, 8.5, 8.25)
+    assert (r.rng_vol_bid.min, r.rng_vol_bid.max) == (8.25, 8.25)
+    assert (r.rng_cnt_ask.min, r.rng_cnt_ask.max) == (4, 4)
+    assert [(c.price, c.vol, c.cnt) for c in r.cent_bid] == [(8.25, 2.0, 7.0)]
 
 
 def test_zero_volumes_and_counts(spark):

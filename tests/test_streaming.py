@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from depthkit.plans import core
+from depthkit.plans import core, quality
 from depthkit.streaming.ingest import CycleIngestion, response_stream
 from tests.test_snapshot import TICKER, TICKER_MS, body, one_cycle, responses_df
 
@@ -75,3 +75,25 @@ def test_redoing_a_batch_changes_nothing(spark, tmp_path):
     ingest.process(resp, 0)
     assert sorted(map(tuple, ingest.current_rows("market_snapshot").collect())) == before
     assert len(before) == 1 and before[0][0] == "AAA-USDT"
+
+
+class ReadOnlySnapshots(CycleIngestion):
+    def save(self, rows, name, batch_id):
+        if name == "market_snapshot":
+            raise PermissionError("table is read-only")
+        super().save(rows, name, batch_id)
+
+
+def test_alerts_name_failed_fetches_and_the_reason_of_failed_writes(spark, tmp_path):
+    failed = [("ticker", None, 500)]
+    resp = responses_df(spark, [*_cycles(), ("DDD-USDT", 0, failed)])
+    _land(resp, str(tmp_path / "landing"))
+    ingest = ReadOnlySnapshots(spark, str(tmp_path / "state"), outputs=("market_snapshot", "alerts"), clustered=False)
+    _run(spark, ingest, str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    alerts = ingest.alerts()
+    writes = alerts.where("kind = 'write'").collect()
+    assert [(r.table_name, r.detail, r.n_rows) for r in writes] == [
+        ("market_snapshot", "PermissionError: table is read-only", 3)]
+    want = quality.alerts(resp)
+    got = alerts.where("kind <> 'write'").select(want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and want.count() == 1
