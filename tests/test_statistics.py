@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from depthkit.operators import statistics
+from depthkit.operators import books, statistics
+from depthkit.plans import core
 
 KEYS = ("book",)
 LEVEL_DDL = "book long, side string, pos long, price double, volume double, cnt long"
@@ -114,3 +115,31 @@ def test_fraction_must_be_in_unit_interval(spark):
     import pytest
     with pytest.raises(ValueError):
         statistics.side_statistics(levels_df(spark, WORKED), KEYS, 1.5)
+
+
+def test_levels_stay_inside_their_book(spark):
+    level = "array<struct<price:double,volume:double,cnt:bigint>>"
+    book = spark.createDataFrame([(0, *[[tuple(map(float, x[:2])) + x[2:] for x in WORKED[0][side]] for side in ("ask", "bid")])],
+                                 f"book long, asks_t {level}, bids_t {level}")
+    out = core.summarise(book, KEYS, clustered=True, fraction=0.75, stamp=False)
+    assert out.collect() == statistics.depth_statistics(levels_df(spark, WORKED), KEYS, max_clusters=3).collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("Window", "Sort", "Exchange", "Generate") if step in plan]
+
+
+def test_numbers_of_a_side(spark):
+    """Levels made up for the test: numbers out of range or of no number syntax, missing elements, and a level that is no list."""
+    levels = [["1e400", "1e-400", "9223372036854775808"], ["7\n", "007", "1.0"], ["-0.5", "12.50", "9223372036854775807", "x"], ["1"], None, []]
+    sides = spark.createDataFrame([(1, levels), (2, None), (3, []), (4, [["1", "2", "3"]])], "id int, side array<array<string>>")
+    got = {r.id: r.s and [tuple(x) for x in r.s] for r in sides.select("id", books.typed_side("side").alias("s")).collect()}
+    assert got == {1: [(None, 0.0, None, "1e-400", 3), (None, None, None, "007", 3), (-0.5, 12.5, 2**63 - 1, "12.50", 4),
+                       (1.0, None, None, None, 1), (None,) * 5, (None, None, None, None, 0)],
+                   2: None, 3: [], 4: [(1.0, 2.0, 3, "2", 3)]}
+
+
+def test_long_numbers_decide_a_band_exactly(spark):
+    """Volumes whose doubles are equal: only the texts show that the first three hold too little."""
+    texts = ["0.24999999999999999999", "0.25", "0.25", "0.25000000000000000001"]
+    sides = spark.createDataFrame([("ask", [["1", text, "1"] for text in texts])], "side string, raw array<array<string>>")
+    r = statistics.nested_side_statistics(sides.select("side", books.typed_side("raw").alias("levels"))).collect()[0]
+    assert (r.band_l, r.band_r) == (1, 3)
