@@ -16,8 +16,8 @@ Options:
 - `instruments`, `feeds`: JSON lists of those wanted; by default all. Filters of a one-off read on `inst_id`
   and `feed` narrow them further. Spark pushes no filters into streams of Python sources.
 - `until`: the latest cycle to poll, in microseconds since 1970; by default now.
-- `group`: instruments that one task asks for, 25 by default. A task that dies before it has landed its
-  group asks for that group again.
+- `group`: how many instruments of a cycle, or of several cycles of a day, one task asks for; 25 by default.
+  A task that dies before it has landed its group asks for that group again.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: The poll cycles after one instant and up to another, with the instruments due in each.
 Schedule = Callable[[int, int], Iterable[tuple[int, list[str]]]]
 IN_FLIGHT = 4
+DAY = 86_400_000_000  # in microseconds; answers of a day share a folder
 
 
 def every_minute(instruments: list[str], period_s: int = 60) -> Schedule:
@@ -62,10 +63,9 @@ def every_minute(instruments: list[str], period_s: int = 60) -> Schedule:
 
 @dataclass
 class Poll(InputPartition):
-    """The requests of one task: some feeds of some instruments, all of one cycle."""
+    """The requests of one task: some feeds of some instruments, by cycle. The cycles ascend, all on one day."""
 
-    cycle: int
-    instruments: list[str]
+    cycles: list[tuple[int, list[str]]]
     feeds: list[str]
 
 
@@ -85,45 +85,49 @@ class Polling:
         return time.time_ns() // 1000 if self.until is None else self.until
 
     def plan(self, after: int, until: int) -> list[Poll]:
-        polls = []
-        for cycle, due in self.schedule(after, until):
+        polls, left = [], 0
+        for cycle, due in self.schedule(after, until) if self.feeds else ():
             wanted = sorted(set(due) if self.instruments is None else self.instruments.intersection(due))
-            polls += [Poll(cycle, wanted[i: i + self.group], self.feeds)
-                      for i in range(0, len(wanted), self.group) if self.feeds]
+            while wanted:
+                if not left or polls[-1].cycles[0][0] // DAY != cycle // DAY:
+                    polls.append(Poll([], self.feeds))
+                    left = self.group
+                polls[-1].cycles.append((cycle, wanted[:left]))
+                wanted, left = wanted[left:], left - len(wanted[:left])
         return polls
 
     def read(self, poll: Poll | None) -> Iterator[pa.RecordBatch]:
         if poll is None:  # Spark asks for one partition even where none is planned
             return
-        files, folder = self._folder(poll.cycle)
-        answered = set()
+        first, last = poll.cycles[0][0], poll.cycles[-1][0]
+        files, root = fs.FileSystem.from_uri(self.landing)
+        folder = f"{root.rstrip('/')}/{first // DAY}"
+        missing = {(cycle, inst, feed): None for cycle, due in poll.cycles for inst in due for feed in poll.feeds}
         for entry in files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
             if not entry.base_name.endswith(".parquet") or entry.base_name.startswith("_"):
                 continue
-            for batch in pq.read_table(entry.path, filesystem=files, schema=self.arrow_schema, filters=[
-                    ("inst_id", "in", poll.instruments), ("feed", "in", poll.feeds)]).to_batches():
-                keys = list(zip(batch["inst_id"].to_pylist(), batch["feed"].to_pylist()))
-                yield batch.filter(pa.array([key not in answered for key in keys], pa.bool_()))
-                answered.update(keys)
-        requests = {feed: {"feed": feed, "path": path, "params": params} for feed, path, params in exchange.FEED_REQUESTS}
-        cycle_ts = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=poll.cycle)
-        missing = [{"inst_id": inst, "cycle_ts": cycle_ts, **requests[feed]}
-                   for inst in poll.instruments for feed in poll.feeds if (inst, feed) not in answered]
+            start, end = map(int, entry.base_name.split("-")[:2])
+            if end < first or start > last:
+                continue
+            for batch in pq.read_table(entry.path, filesystem=files, schema=self.arrow_schema).to_batches():
+                keys = list(zip(batch["cycle_ts"].cast(pa.int64()).to_pylist(), batch["inst_id"].to_pylist(), batch["feed"].to_pylist()))
+                yield batch.filter(pa.array([key in missing for key in keys], pa.bool_()))
+                for key in keys:
+                    missing.pop(key, None)
         if missing:
+            feeds = {feed: {"feed": feed, "path": path, "params": params} for feed, path, params in exchange.FEED_REQUESTS}
+            epoch = dt.datetime.fromtimestamp(0, dt.timezone.utc)
+            requests = [{"inst_id": inst, "cycle_ts": epoch + dt.timedelta(microseconds=cycle), **feeds[feed]}
+                        for cycle, inst, feed in missing]
             with ThreadPoolExecutor(IN_FLIGHT) as pool:
-                answers = list(pool.map(lambda request: exchange.answer(self.transport, request), missing))
+                answers = list(pool.map(lambda request: exchange.answer(self.transport, request), requests))
             rows = pa.Table.from_pylist(answers, self.arrow_schema)
-            self._land(files, folder, rows)
+            self._land(files, folder, f"{first}-{last}-{uuid.uuid4()}.parquet", rows)
             yield from rows.to_batches()
 
-    def _folder(self, cycle: int) -> tuple[fs.FileSystem, str]:
-        files, root = fs.FileSystem.from_uri(self.landing)
-        return files, f"{root.rstrip('/')}/{cycle}"
-
     @staticmethod
-    def _land(files: fs.FileSystem, folder: str, rows: pa.Table) -> None:
+    def _land(files: fs.FileSystem, folder: str, name: str, rows: pa.Table) -> None:
         """Writes a whole file under a name that readers skip, then renames it."""
-        name = f"{uuid.uuid4()}.parquet"
         files.create_dir(folder, recursive=True)
         pq.write_table(rows, f"{folder}/_{name}", filesystem=files)
         files.move(f"{folder}/_{name}", f"{folder}/{name}")
