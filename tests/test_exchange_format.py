@@ -81,3 +81,12 @@ def test_of_missed_minutes_only_the_last_is_polled():
     due = exchange_source.every_minute(["A"])
     assert due(0, 5 * MINUTE + 7) == [(5 * MINUTE, ["A"])]
     assert due(5 * MINUTE + 7, 5 * MINUTE + 9) == []
+
+
+def test_cycles_of_a_day_share_a_task_and_a_file(spark, tmp_path, asked):
+    source = spark.read.format("made_up").options(landing=str(tmp_path / "landing"), until=9 * MINUTE).load()
+    assert keys(source) == asked() == expected([1, 2, 3])
+    assert source.rdd.getNumPartitions() == len(list((tmp_path / "landing").rglob("[!._]*.parquet"))) == 1
+    smaller = spark.read.format("made_up").options(landing=str(tmp_path / "landing"), until=9 * MINUTE, group=4).load()
+    assert smaller.rdd.getNumPartitions() == 2
+    assert keys(smaller) == asked() == expected([1, 2, 3])
