@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from depthkit.operators import clusters
 from depthkit.operators.clusters import kmeans_labels
 
 
@@ -30,3 +31,11 @@ def test_deterministic():
     rng = np.random.default_rng(1)
     x = rng.random((200, 2))
     assert (kmeans_labels(x) == kmeans_labels(x.copy())).all()
+
+
+def test_starts_that_meet_are_followed_once():
+    groups = [np.random.default_rng(2).normal(center, 1, (50, 2)) for center in (0, 100, 200)]
+    cols = np.concatenate(groups).T
+    with_each_group_first = np.array([[cols.T[i], cols.T[50 + i], cols.T[100 + i]] for i in range(10)])
+    (labels,) = clusters._lloyd(cols, with_each_group_first)
+    assert labels.tolist() == [0] * 50 + [1] * 50 + [2] * 50
