@@ -4,8 +4,10 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from depthkit import schemas
 from depthkit.operators import clusters
 from depthkit.operators.clusters import kmeans_labels
+from depthkit.plans import depth
 
 
 def is_fixed_point(x, labels):
@@ -39,3 +41,9 @@ def test_starts_that_meet_are_followed_once():
     with_each_group_first = np.array([[cols.T[i], cols.T[50 + i], cols.T[100 + i]] for i in range(10)])
     (labels,) = clusters._lloyd(cols, with_each_group_first)
     assert labels.tolist() == [0] * 50 + [1] * 50 + [2] * 50
+
+
+def test_price_clusters_fit_each_side_once(spark, tmp_path, capsys):
+    spark.createDataFrame([], schemas.RESPONSES).write.parquet(f"{tmp_path}/responses.parquet")
+    depth.price_clusters(spark, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [fit(") == 1
