@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from depthkit.llm.tokens import read_tokenizer, words_of
+from depthkit.llm.tokens import WordTokens, read_tokenizer, words_for_task
 from depthkit.llm.words import slices
 
 
@@ -119,8 +119,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
         T.StructField("ids", T.BinaryType())])
     end = int(end_id).to_bytes(4, "little")
 
-    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
-        words, windows = words_of(definition.value), Windows(window, most_open)
+    def complete(batches: Iterator[pa.RecordBatch], words: WordTokens) -> Iterator[list[Piece]]:
+        windows = Windows(window, most_open)
         for batch in (part for whole in batches for part in slices(whole, most=1 << 24)):
             texts = words.encode([text or "" for text in batch.column(1).to_pylist()])
             for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
@@ -135,16 +135,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
         rows, held = [], 0
-        for number, pieces in enumerate(complete(batches)):
-            offset = 0
-            for piece in pieces:
-                rows.append((piece.doc_id, piece.start, piece.length, piece.doc_tokens,
-                             first + number, offset, piece.ids))
-                offset += piece.length
-            held += offset
-            if held > 1_000_000:
-                yield as_batch(rows)
-                rows, held = [], 0
+        with words_for_task(definition.value) as words:
+            for number, pieces in enumerate(complete(batches, words)):
+                offset = 0
+                for piece in pieces:
+                    rows.append((piece.doc_id, piece.start, piece.length, piece.doc_tokens,
+                                 first + number, offset, piece.ids))
+                    offset += piece.length
+                held += offset
+                if held > 1_000_000:
+                    yield as_batch(rows)
+                    rows, held = [], 0
         yield as_batch(rows)
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +38,19 @@ def words_of(definition: str) -> WordTokens:
     return WordTokens(Tokenizer.from_str(definition))
 
 
+@contextmanager
+def words_for_task(definition: str) -> Iterator[WordTokens]:
+    """The worker's memo, emptied when the task ends.
+
+    Idle workers stay for the stages that follow, and a full memo would take memory from those.
+    """
+    words = words_of(definition)
+    try:
+        yield words
+    finally:
+        words.clear()
+
+
 def byte_alphabet() -> dict[int, str]:
     """The printable characters by which byte-level BPE writes the 256 bytes."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]

@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from depthkit.llm.packing import Piece, Windows, pack_documents
-from depthkit.llm.tokens import read_tokenizer, words_of
+from depthkit.llm.tokens import read_tokenizer, words_for_task, words_of
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
@@ -23,6 +23,14 @@ def test_word_memo_gives_the_tokenizers_ids(tokenizer_dir, name):
         assert ids == array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes(), text
 
 
+def test_a_task_leaves_no_words_in_its_worker(tokenizer_dir):
+    definition = read_tokenizer(f"{tokenizer_dir}/{FILES[0]}")
+    with words_for_task(definition) as words:
+        words.encode(["some words, and more"])
+        assert words
+    assert not words_of(definition)
+
+
 def test_every_id_lies_in_one_gapless_window(documents, tokenizer_dir):
     rows = [(i, "Some words, and more. " * (i % 41)) for i in range(300)] + [(900, None), (901, ""), (901, "")]
     out = pack_documents(documents(rows), f"{tokenizer_dir}/{FILES[0]}", window=64).collect()
