@@ -137,10 +137,11 @@ def revise_cycles(spark: SparkSession, rows: DataFrame, keys: DataFrame, table:
     if not dates:
         return {"inserted": 0, "replaced": 0, "removed": 0}
     target = spark.table(table).where(F.col("cycle_date").isin(dates))
-    held = kept(target.select(*CYCLE_KEY, "cycle_date").join(keys.select(*CYCLE_KEY), list(CYCLE_KEY), "left_semi").distinct())
-    gone = held.join(rows.select(*CYCLE_KEY), list(CYCLE_KEY), "left_anti").count()
-    old_dates = [r[0] for r in held.select("cycle_date").distinct().collect()]
-    marked = rows.join(held.select(*CYCLE_KEY, F.lit(True).alias("held")), list(CYCLE_KEY), "left")
+    held = target.select(*CYCLE_KEY, "cycle_date").join(keys.select(*CYCLE_KEY), list(CYCLE_KEY), "left_semi").distinct()
+    lost = held.join(rows.select(*CYCLE_KEY, F.lit(True).alias("stays")), list(CYCLE_KEY), "left")
+    lost = dict(lost.groupBy("cycle_date").agg(F.count_if(F.col("stays").isNull())).collect())
+    gone, old_dates = sum(lost.values()), list(lost)
+    rows = rows.withColumn("new", F.lit(True))
 
     def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
         written = Observation()
@@ -153,7 +154,9 @@ def revise_cycles(spark: SparkSession, rows: DataFrame, keys: DataFrame, table:
     if old_dates:
         others = (target.where(F.col("cycle_date").isin(old_dates)).join(keys.select(*CYCLE_KEY), list(CYCLE_KEY), "left_anti")
                   .withColumns({"held": F.lit(True), "new": F.lit(False)}))
-        whole = kept(marked.where(F.col("cycle_date").isin(old_dates)).withColumn("new", F.lit(True)).unionByName(others))
+        marked = rows.where(F.col("cycle_date").isin(old_dates)).join(
+            held.select(*CYCLE_KEY, F.lit(True).alias("held")), list(CYCLE_KEY), "left")
+        whole = kept(marked.unionByName(others))
         left = {r[0] for r in whole.select("cycle_date").distinct().collect()}
         df, written = counted(whole)
         replace_partitions(spark, df, table)
@@ -161,7 +164,7 @@ def revise_cycles(spark: SparkSession, rows: DataFrame, keys: DataFrame, table:
         for date in set(old_dates) - left:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (cycle_date = '{date}')")
     if set(dates) - set(old_dates):
-        df, written = counted(marked.where(~F.col("cycle_date").isin(old_dates)).withColumn("new", F.lit(True)))
+        df, written = counted(rows.where(~F.col("cycle_date").isin(old_dates)).withColumn("held", F.lit(None).cast("boolean")))
         df.select(names).write.insertInto(table)
         done.append(written)
     return {"removed": gone} | {c: sum(w.get[c] for w in done) for c in ("inserted", "replaced")}

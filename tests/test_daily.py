@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from depthkit.operators.snapshot import nest_snapshot
 from depthkit.plans import quality, warehouse
 from depthkit.plans.core import BOOK_KEY, snapshots_from, summarise
-from depthkit.plans.daily import collect_landed
+from depthkit.plans.daily import collect_landed, prepare_runs, write_run
 from tests.test_snapshot import TICKER, one_cycle, responses_df
 
 BOOK = {"asks": [["10", "2", "1"]], "bids": [["9", "4", "2"]]}
@@ -82,3 +82,28 @@ def test_unchanged_winners_are_not_decoded_again(spark, database, tmp_path):
     again = collect_landed(spark, rows, DAYS[1], database, str(tmp_path / "spool"), clustered=False)
     assert {tuple(r)[2:] for r in again.collect()} == {(0, 0, 0, 0, 0, 2)}
     assert spark.table(f"{database}.winners").where(F.col("run_date") == DAYS[1]).count() == 0
+
+
+def test_days_prepared_together_are_written_as_if_each_ran_alone(spark, database, tmp_path):
+    days = landed(spark)
+    rows = days[0].withColumn("run_date", F.lit(DAYS[0]))
+    for date, more in zip(DAYS[1:], days[1:]):
+        rows = rows.unionByName(more.withColumn("run_date", F.lit(date)))
+    prepared, results = prepare_runs(spark, rows, DAYS, database, clustered=False), []
+
+    def outage(spark, rows, keys, table):
+        if table.endswith("market_snapshot"):
+            raise RuntimeError("table is read-only")
+        return warehouse.revise_cycles(spark, rows, keys, table)
+
+    for date in DAYS:
+        done = write_run(spark, prepared, date, database, str(tmp_path / "spool"),
+                         outage if date == DAYS[1] else warehouse.revise_cycles, initial_delay=0.01)
+        results.append({r.table_name: tuple(r)[2:] for r in done.collect()})
+    assert results == [
+        dict.fromkeys(["market_snapshot", "depth_summary"], (0, 2, 0, 0, 0, 2)),
+        {"market_snapshot": (0, 0, 0, 0, 2, 2), "depth_summary": (0, 1, 1, 1, 0, 2)},
+        {"market_snapshot": (2, 1, 1, 1, 0, 3), "depth_summary": (0, 1, 1, 0, 0, 3)},
+        dict.fromkeys(["market_snapshot", "depth_summary"], (0, 0, 0, 0, 0, 3))]
+    assert [r.run_date for r in spark.table(f"{database}.rejects").where("stage = 'fetch'").collect()] == [DAYS[3]]
+    assert prepare_runs(spark, rows, DAYS, database, clustered=False) == {}
