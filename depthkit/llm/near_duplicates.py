@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from depthkit.llm.tables import BROADCAST_ROWS
 from depthkit.llm.words import mixed, run_hashes, slices, word_hashes
 from depthkit.session import kept
 
@@ -104,22 +105,27 @@ def connected(edges: DataFrame) -> DataFrame:
     """The least member (`root`) of each node's component, for edges (a, b); roots have no row.
 
     Alternates two steps that hang neighbours to the least node near them, until nothing changes.
-    No step gathers a node's neighbours in one place, and no links reach the driver.
+    No step gathers a node's neighbours in one place, and no links reach the driver. Edges point from
+    the greater node to the lesser, so a node's least neighbour is among those it points to. While there
+    are few edges, the least neighbours are broadcast, which spares most of the shuffles.
     """
-    edges = kept(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    def settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
+        seen = Observation()
+        edges = kept(edges.where("a <> b").distinct().observe(
+            seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest")))
+        return edges, (seen.get["n"], seen.get["digest"])
+
+    edges, now = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     before = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        wide = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = wide.groupBy("a").agg(F.min("b").alias("m"))
-        near = wide.join(least, "a")
-        edges = kept(near.select("a", F.col("m").alias("b"))
-                     .union(near.where("b <> m").select(F.col("b"), F.col("m"))).distinct())
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    while now != before:
         before = now
+        small = F.broadcast if now[0] <= BROADCAST_ROWS else lambda df: df
+        least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+        wide = edges.join(small(least), "b", "left").select("a", F.coalesce("m", "b").alias("b"))
+        near = wide.join(small(wide.groupBy("a").agg(F.min("b").alias("m"))), "a")
+        edges, now = settled(near.select(F.inline(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

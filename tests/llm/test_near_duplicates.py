@@ -100,3 +100,20 @@ def test_repeated_rows_and_empty_table(documents):
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in connected(edges).collect()} == {**{i: 0 for i in range(1, 61)}, 95: 90, 100: 90}
+
+
+def test_components_of_many_links_are_joined_by_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", 0)
+    test_components_of_a_long_chain(spark)
+
+
+def test_components_of_few_links_take_few_shuffles(spark):
+    edges, context = spark.createDataFrame([(i, i // 5 * 5) for i in range(100)], "a long, b long"), spark.sparkContext
+    context.setJobGroup("few-links", "components of few links")
+    try:
+        assert {r.node: r.root for r in connected(edges).collect()} == {i: i // 5 * 5 for i in range(100) if i % 5}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few-links") for s in tracker.getJobInfo(job).stageIds}
+    assert len(stages) <= 30
