@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from depthkit import CYCLE_KEY, schemas
 from depthkit.functions.clock import utc_date
 from depthkit.operators.snapshot import nest_snapshot
-from depthkit.operators.statistics import DEFAULT_FRACTION
 from depthkit.plans import quality, warehouse
-from depthkit.plans.core import BOOK_KEY, snapshots_from, summarise
+from depthkit.plans.core import snapshots_from, summaries_from
 from depthkit.session import kept
 
 SPOOL_TARGETS = {"realtime": "market_snapshot", "glass": "depth_summary"}
@@ -64,10 +63,10 @@ def run_collection(spark: SparkSession, responses: DataFrame, spool_files: DataF
                                       ledger=f"{database}.spool_ledger")
     counts.append(counted(replayed, F.col("table_name"), "replayed"))
 
-    cycles = quality.classified_cycles(responses).persist()
+    cycles = quality.results(quality.classified_cycles(responses), clustered).persist()
     try:
         new_rows = {"market_snapshot": nest_snapshot(snapshots_from(cycles.where("complete"))),
-                    "depth_summary": summarise(cycles, BOOK_KEY, clustered, DEFAULT_FRACTION, keep=F.col("depth"))}
+                    "depth_summary": summaries_from(cycles)}
         failures = []
         for name, rows in new_rows.items():
             held = spark.table(names[name]).select(*CYCLE_KEY).distinct()

@@ -30,9 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from depthkit import CYCLE_KEY, schemas
 from depthkit.functions.clock import utc_date
-from depthkit.operators.statistics import DEFAULT_FRACTION
 from depthkit.plans import core, quality, warehouse
-from depthkit.plans.core import BOOK_KEY, summarise
 
 TABLES = ("market_snapshot", "depth_summary")
 ALERTS = StructType([*schemas.KEY_FIELDS, StructField("fetch_id", LongType()),
@@ -106,15 +104,15 @@ class CycleIngestion:
                   .where(F.col("cycle_date").isin(dates) & (F.col("batch_id") <= batch_id)))
         rows = landed.join(touched.drop("cycle_date"), list(CYCLE_KEY), "left_semi").drop(
             "batch_id", "cycle_date")
-        cycles = quality.classified_cycles(rows).persist()
+        cycles = quality.results(quality.classified_cycles(rows), self.clustered,
+                                 summarised="depth_summary" in self.outputs).persist()
         try:
             keys = cycles.select(*CYCLE_KEY)
             if "market_snapshot" in self.outputs:
                 snaps = core.snapshots_from(cycles.where("complete"))
                 self._write(self._versions(keys, snaps), "market_snapshot", batch_id)
             if "depth_summary" in self.outputs:
-                depth = summarise(cycles, BOOK_KEY, self.clustered, DEFAULT_FRACTION, keep=F.col("depth"))
-                self._write(self._versions(keys, depth), "depth_summary", batch_id)
+                self._write(self._versions(keys, core.summaries_from(cycles)), "depth_summary", batch_id)
             self._write(self._versions(keys, quality.rejects(rows, cycles)), "rejects", batch_id)
             if "alerts" in self.outputs:
                 self._write(self._versions(keys, quality.alerts(rows, cycles)), "alerts", batch_id)

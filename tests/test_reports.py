@@ -2,7 +2,7 @@
 
 import pytest
 
-from depthkit.plans import depth, quality
+from depthkit.plans import core, depth, quality, snapshots
 from tests.test_snapshot import TICKER, body, one_cycle, responses_df
 
 BIG = 9 * 10**18
@@ -57,3 +57,17 @@ def test_one_absurd_count_adds_one_bin_to_the_histogram(spark, landed, monkeypat
     out = depth.dense_order_histogram(spark, landed).where("side = 'ask'").collect()
     assert sorted((r.cnt, r.n_levels) for r in out if r.inst_id == "B") == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (BIG, 1)]
     assert sorted((r.cnt, r.n_levels) for r in out if r.inst_id == "A" and r.cycle_ts.minute == 0) == [(0, 0), (1, 1), (2, 0), (3, 2)]
+
+
+def test_results_of_cycles_leave_books_behind(spark, landed, tmp_path):
+    responses = spark.read.parquet(f"{landed}/responses.parquet")
+    stored = quality.results(quality.classified_cycles(responses))
+    assert not {"books_full", "book", "asks_t", "bids_t"} & set(stored.columns)
+    stored.write.parquet(str(tmp_path / "results"))
+    stored = spark.read.schema(stored.schema).parquet(str(tmp_path / "results"))
+    direct = depth.ingest_depth_summaries(spark, landed)
+    assert core.summaries_from(stored).select(direct.columns).collect() == direct.collect() != []
+    direct = snapshots.ingest_market_snapshots(spark, landed)
+    assert sorted(core.snapshots_from(stored.where("complete")).collect()) == sorted(direct.collect())
+    assert sorted(map(str, quality.rejects(responses, stored).collect())) == sorted(map(str, quality.rejects(responses).collect()))
+    assert sorted(map(str, quality.alerts(responses, stored).collect())) == sorted(map(str, quality.alerts(responses).collect()))
